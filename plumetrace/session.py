@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job of this library is written for. Adaptive execution re-plans joins from
 # runtime sizes, coalesces small shuffle partitions and splits skewed join partitions, which the
@@ -50,6 +52,33 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-def work_path(spark: SparkSession, name: str) -> str:
-    """Path of a named table of this library inside the shared folder."""
-    return f"{shared_dir(spark)}/plumetrace/{name}"
+def work_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Path of a named table of this library inside the shared folder.
+
+    ``source`` (for example the input folder) keeps tables derived from different inputs apart,
+    so resumable jobs never mix results of other inputs.
+    """
+    base = f"{shared_dir(spark)}/plumetrace/{name}"
+    if source is None:
+        return base
+    return f"{base}/src={hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the (possibly remote) file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate to every row of ``df``.
+
+    The one-row side is a global aggregate, so its broadcast size is fixed; the join is an
+    equi-join on a constant key.
+    """
+    key = "__one"
+    return (df.withColumn(key, F.lit(1))
+            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
+            .drop(key))
