@@ -389,7 +389,7 @@ SELECT lat, lon, time, source_lat, source_lon, pixel_source, pixel_dist_km, wind
 """
 
 
-def _features_sql(variant: str) -> str:
+def features_sql(variant: str) -> str:
     src, dist, elev, volc, dcol = (("wind_source", "wind_dist_km", "wind_elev", "wind_volcano", "wind_corrected_dist_km")
                                    if variant == "wind" else
                                    ("pixel_source", "pixel_dist_km", "pixel_elev", "pixel_volcano", "raw_pixel_dist_km"))
@@ -416,8 +416,8 @@ WHERE so2_no2_ratio IS NOT NULL AND NOT isnan(so2_no2_ratio)
 """
 
 
-LABELLED_FEATURES_WIND_SQL = f"SELECT * EXCLUDE (date) FROM ({_features_sql('wind')})"
-LABELLED_FEATURES_RAW_SQL = f"SELECT * EXCLUDE (date) FROM ({_features_sql('raw')})"
+LABELLED_FEATURES_WIND_SQL = f"SELECT * EXCLUDE (date) FROM ({features_sql('wind')})"
+LABELLED_FEATURES_RAW_SQL = f"SELECT * EXCLUDE (date) FROM ({features_sql('raw')})"
 
 LABELLED_SUMMARY_SQL = f"""
 WITH {_NEAREST_SQL},
