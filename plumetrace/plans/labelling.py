@@ -180,6 +180,16 @@ def side_by_side(frames: list[DataFrame], cols: list[str]) -> DataFrame:
                       for c in cols])
 
 
+def coloc_count(inputs: Inputs, with_wind: bool = False) -> int:
+    """Number of SO2-NO2 pair rows (unmatched SO2 pixels count once), from per-cell NO2 counts."""
+    so2, no2 = masked_by_product(inputs.pixels)
+    left = so2_trajectories(so2, inputs.wind) if with_wind else so2.select(*SO2_COLUMNS)
+    stats = no2_cell_stats(no2).select(*CELL_KEYS, "no2_count")
+    joined = with_cells(left).join(stats, on=CELL_KEYS, how="left")
+    total = joined.agg(F.sum(F.greatest(F.lit(1), F.coalesce("no2_count", F.lit(0))))).first()[0]
+    return int(total or 0)
+
+
 def label_class_counts(inputs: Inputs, variant: str) -> DataFrame:
     """(label, rows) of a feature variant from per-cell NO2 counts, without building the pairs."""
     labelled, no2 = labelled_so2(inputs, variant)
