@@ -24,7 +24,7 @@ from plumetrace.operators.colocate import (CELL_KEYS, SO2_COLUMNS, colocate_pair
 from plumetrace.operators.nearest import nearest_source
 from plumetrace.operators.quality import quality_mask
 from plumetrace.operators.wind import attach_wind, with_back_trajectory
-from plumetrace.session import read_table, work_path
+from plumetrace.session import path_exists, read_table, work_path
 
 # Pixels are labelled only when their nearest source is at most this far (km).
 LABEL_RADIUS_KM = 150.0
@@ -43,6 +43,13 @@ FEATURE_COLUMNS = {
             "surface_altitude", "month", "hour_of_day", "label"],
 }
 DIST_COLUMN = {"wind": "wind_corrected_dist_km", "raw": "raw_pixel_dist_km"}
+_FEATURE_TYPES = {"nearest_source_name": "string", "so2_no2_ratio": "double", "vcd_height_ratio": "double",
+                  "aerosol_index": "float", "wind_corrected_dist_km": "float", "raw_pixel_dist_km": "float",
+                  "raw_dist_km": "double", "source_elevation_m": "int", "wind_speed": "double",
+                  "wind_x_ratio": "double", "cloud_fraction": "float", "solar_zenith_angle": "float",
+                  "sensor_zenith_angle": "float", "surface_altitude": "float", "month": "int",
+                  "hour_of_day": "int", "label": "int"}
+FEATURE_SCHEMA = {v: ", ".join(f"{c} {_FEATURE_TYPES[c]}" for c in cols) for v, cols in FEATURE_COLUMNS.items()}
 
 
 @dataclass
@@ -96,30 +103,43 @@ def with_pixel_features(labelled: DataFrame) -> DataFrame:
     })
 
 
+def label_so2_pixels(so2_masked: DataFrame, wind: DataFrame, catalogue: DataFrame,
+                     variant: str = "wind") -> DataFrame:
+    """Masked SO2 pixels with wind, trajectory, label in range and a usable height ratio."""
+    traj = so2_trajectories(so2_masked, wind)
+    labelled = with_pixel_features(label_pixels(traj, catalogue, variant))
+    return labelled.where(F.col(DIST_COLUMN[variant]).isNotNull() & ~is_null_or_nan("vcd_height_ratio"))
+
+
 def labelled_so2(inputs: Inputs, variant: str = "wind") -> tuple[DataFrame, DataFrame]:
     """(SO2 pixels that carry a label and a usable height ratio, masked NO2 pixels)."""
     so2, no2 = masked_by_product(inputs.pixels)
-    traj = so2_trajectories(so2, inputs.wind)
-    labelled = label_pixels(traj, clean_catalogue(inputs.sources), variant)
-    labelled = with_pixel_features(labelled).where(
-        F.col(DIST_COLUMN[variant]).isNotNull() & ~is_null_or_nan("vcd_height_ratio"))
-    return labelled, no2
+    return label_so2_pixels(so2, inputs.wind, clean_catalogue(inputs.sources), variant), no2
 
 
-def labelled_features(inputs: Inputs, variant: str = "wind", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Feature table of labelled SO2-NO2 pairs for the 'wind' or 'raw' label variant.
+def pair_features(labelled: DataFrame, no2_masked: DataFrame, variant: str = "wind",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Feature rows of labelled SO2 pixels paired with the NO2 pixels of their date and cell.
 
     The NO2 join is inner with a non-zero NO2 column, which is exactly the set of pairs whose
-    so2_no2_ratio survives the final null filter. ``keep`` names extra SO2 columns to carry.
+    so2_no2_ratio survives the final null filter.
     """
-    labelled, no2 = labelled_so2(inputs, variant)
-    pairs = colocate_pairs(labelled, no2.where(F.col("vcd") != 0), how="inner")
+    pairs = colocate_pairs(labelled, no2_masked.where(F.col("vcd") != 0), how="inner")
     pairs = pairs.withColumn("so2_no2_ratio", safe_ratio("vcd", "no2_vcd"))
     pairs = pairs.withColumn("wind_x_ratio", F.col("wind_speed") * F.col("so2_no2_ratio"))
     out = pairs.where(~is_null_or_nan("so2_no2_ratio"))
     return out.select(*FEATURE_COLUMNS[variant], *keep)
 
 
+def labelled_features(inputs: Inputs, variant: str = "wind", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Feature table of labelled SO2-NO2 pairs for the 'wind' or 'raw' label variant.
+
+    ``keep`` names extra SO2 columns to carry (for example the date).
+    """
+    labelled, no2 = labelled_so2(inputs, variant)
+    return pair_features(labelled, no2, variant, keep)
+
+
 def write_and_verify(df: DataFrame, path: str, label: str = "label") -> DataFrame:
     """Write a table (replacing earlier output), read it back and check rows, labels and columns.
 
@@ -140,6 +160,44 @@ def write_and_verify(df: DataFrame, path: str, label: str = "label") -> DataFram
     return back
 
 
+class StopRequested(RuntimeError):
+    """Raised by the resumable job when asked to stop after a number of steps."""
+
+
+def resumable_features(spark: SparkSession, inputs: Inputs, work_dir: str, dates_per_step: int = 2,
+                       stop_after_steps: int | None = None) -> DataFrame:
+    """The flagship feature job in restartable steps.
+
+    The colocated, wind-joined and labelled pair rows are persisted to ``work_dir``/colocated,
+    partitioned by date, a few dates per Spark job. A date's partition appears only when its job
+    commits, so a restart skips dates already present and recomputes the rest. The feature
+    table is then written from the persisted rows and verified.
+    """
+    inter = f"{work_dir}/colocated"
+    labelled, no2 = labelled_so2(inputs, "wind")
+    pairs = colocate_pairs(labelled, no2.where(F.col("vcd") != 0), how="inner")
+    so2_dates = inputs.pixels.where(F.col("product") == "SO2").select("date").distinct()
+    all_dates = sorted(r[0] for r in so2_dates.collect())
+    done = set()
+    if path_exists(spark, inter):
+        done = {r[0] for r in spark.read.parquet(inter).select("date").distinct().collect()}
+    todo = [d for d in all_dates if d not in done]
+    for step, i in enumerate(range(0, len(todo), dates_per_step)):
+        if stop_after_steps is not None and step >= stop_after_steps:
+            raise StopRequested(f"stopped after {step} steps")
+        chunk = todo[i:i + dates_per_step]
+        (pairs.where(F.col("date").isin(chunk)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(inter))
+    if path_exists(spark, inter):
+        stored = spark.read.parquet(inter)
+        stored = stored.withColumn("so2_no2_ratio", safe_ratio("vcd", "no2_vcd"))
+        stored = stored.withColumn("wind_x_ratio", F.col("wind_speed") * F.col("so2_no2_ratio"))
+        features = stored.where(~is_null_or_nan("so2_no2_ratio")).select(*FEATURE_COLUMNS["wind"])
+    else:
+        features = spark.createDataFrame([], FEATURE_SCHEMA["wind"])
+    return write_and_verify(features, f"{work_dir}/features")
+
+
 def stage_counts(inputs: Inputs) -> DataFrame:
     """One row of stage counts of the wind-labelled job, from per-cell NO2 counts (no pair fan-out)."""
     pixels = inputs.pixels
@@ -253,6 +311,11 @@ def labelled_features_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_verify(df, work_path(spark, "labelled_features_raw"))
 
 
+def resume_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship features from the restartable job (resumes from its persisted pair rows)."""
+    return resumable_features(spark, Inputs.load(spark, data_dir), work_path(spark, "resume_features", data_dir))
+
+
 def labelled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: rows after each stage of the flagship job and its label counts."""
     return stage_counts(Inputs.load(spark, data_dir)).drop("no2_masked_rows")
@@ -298,6 +361,12 @@ WHERE qa_value >= CASE product WHEN 'SO2' THEN 0.5 WHEN 'NO2' THEN 0.75 END
   AND cloud_fraction < 0.3 AND isfinite(vcd) AND isfinite(lat) AND isfinite(lon)
 """
 
+DISTINCT_PIXELS_SQL = """
+SELECT DISTINCT lat, lon, time, date, orbit, product, vcd, qa_value, cloud_fraction, solar_zenith_angle,
+       sensor_zenith_angle, so2_vcd_1km, so2_vcd_7km, aerosol_index, surface_altitude
+FROM pixels
+"""
+
 CATALOGUE_CLEAN_SQL = """
 SELECT DISTINCT * FROM (
   SELECT regexp_replace(source_name, '^\\s+|\\s+$', '', 'g') AS source_name,

@@ -82,3 +82,14 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return (df.withColumn(key, F.lit(1))
             .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
             .drop(key))
+
+
+# Files written per table partition at most; spreads a hot partition (for example one date holding
+# a large share of the rows) over several writer tasks.
+WRITE_SPREAD = 16
+
+
+def spread(df: DataFrame, ways: int = WRITE_SPREAD) -> F.Column:
+    """A column in [0, ways) from a hash of the whole row, to repartition writes by
+    (partition columns, spread): rows of one output partition go to at most ``ways`` tasks."""
+    return F.pmod(F.xxhash64(*df.columns), F.lit(ways))
