@@ -44,6 +44,9 @@ ROBUST_INPUTS = {"wind": ["so2_no2_ratio", "wind_x_ratio", "aerosol_index", "sur
 METRIC_COLUMNS = ["model", "auc_roc", "auc_pr", "accuracy", "f1", "precision", "recall", "tn", "fp", "fn", "tp",
                   "specificity", "mcc", "train_time_s"]
 THRESHOLD = 0.5
+# Training rows per partition: enough tasks for the tree learners to aggregate in parallel,
+# few enough that per-task overhead of each boosting round stays small.
+ROWS_PER_TRAIN_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,20 @@ def prepare(frame: DataFrame, features: list[str], split: str = "source") -> tup
     return finish(train_all), finish(test_all)
 
 
+def training_layout(train: DataFrame) -> DataFrame:
+    """Persisted training rows in a layout fixed by their content.
+
+    Rows are hash-partitioned on all columns and sorted within partitions, so seeded row
+    sampling (GBT subsampling, RF bootstrap) gives the same model for the same input on any
+    cluster; the partition count follows the row count.
+    """
+    n = train.count()
+    parts = max(1, min(-(-n // ROWS_PER_TRAIN_PARTITION), 4 * train.sparkSession.sparkContext.defaultParallelism))
+    key = F.xxhash64(*train.columns)
+    laid = train.repartition(parts, key).sortWithinPartitions(key, *train.columns)
+    return laid.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def estimator(name: str, variant: str, features: list[str], params: ModelParams) -> Pipeline:
     """Spark ML pipeline of one model; all models are weighted by class_weight."""
     if name == "GBT":
@@ -119,21 +136,25 @@ def estimator(name: str, variant: str, features: list[str], params: ModelParams)
 
 
 def fit_or_load(name: str, variant: str, features: list[str], train: DataFrame, params: ModelParams,
-                path: str | None) -> tuple[PipelineModel, float]:
-    """Fit a model (saving it and its training time under ``path``) or load the saved one."""
+                path: str) -> tuple[PipelineModel, float]:
+    """Fit a model (saving it and its training time under ``path``) or load the saved one.
+
+    A fitted model is always read back from ``path`` before use: the saved model carries no
+    training summary, whose link to the session would otherwise be shipped with every
+    scoring task (and fails to serialize once the session has recorded observations).
+    """
     spark = train.sparkSession
-    if path is not None and path_exists(spark, f"{path}/model"):
+    if path_exists(spark, f"{path}/model"):
         meta = spark.read.json(f"{path}/meta").first()
         if meta is not None and meta["params"] == json.dumps(asdict(params), sort_keys=True):
             return PipelineModel.load(f"{path}/model"), float(meta["train_time_s"])
     started = time.perf_counter()
     model = estimator(name, variant, features, params).fit(train)
     seconds = time.perf_counter() - started
-    if path is not None:
-        model.write().overwrite().save(f"{path}/model")
-        spark.createDataFrame([(seconds, json.dumps(asdict(params), sort_keys=True))],
-                              "train_time_s double, params string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-    return model, seconds
+    model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame([(seconds, json.dumps(asdict(params), sort_keys=True))],
+                          "train_time_s double, params string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+    return PipelineModel.load(f"{path}/model"), seconds
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -169,7 +190,7 @@ def classify(spark: SparkSession, frame: DataFrame, variant: str, models: list[s
     """
     features = features or FEATURES[variant]
     train, test = prepare(frame, features, split)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_layout(train)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     rows, imps = [], {}
     for name in models:
@@ -216,7 +237,7 @@ def classify_raw(spark: SparkSession, data_dir: str, params: ModelParams = Model
 def _train_and_score(spark: SparkSession, data_dir: str, name: str, params: ModelParams) -> DataFrame:
     frame = model_frame(spark, data_dir, "wind")
     train, test = prepare(frame, FEATURES["wind"])
-    model, _ = fit_or_load(name, "wind", FEATURES["wind"], train, params,
+    model, _ = fit_or_load(name, "wind", FEATURES["wind"], training_layout(train), params,
                            f"{_out(spark, data_dir, 'wind')}/models/{name}")
     return score(model, test)
 
@@ -240,7 +261,7 @@ def predict_pixels(spark: SparkSession, data_dir: str, params: ModelParams = Mod
     """Saved GBT model applied to every labelled pair (train-side imputation), both split sides."""
     frame = model_frame(spark, data_dir, "wind")
     train, _ = prepare(frame, FEATURES["wind"])
-    model, _ = fit_or_load("GBT", "wind", FEATURES["wind"], train, params,
+    model, _ = fit_or_load("GBT", "wind", FEATURES["wind"], training_layout(train), params,
                            f"{_out(spark, data_dir, 'wind')}/models/GBT")
     sided = S.source_group_split(frame)
     median = approx_quantiles(sided.where(F.col("side") == "train"), ["aerosol_index"], [0.5]).select(
@@ -256,6 +277,7 @@ def feature_importances(spark: SparkSession, data_dir: str, params: ModelParams
     """Importance and rank of each feature in the GBT and RF models of the wind-corrected variant."""
     frame = model_frame(spark, data_dir, "wind")
     train, _ = prepare(frame, FEATURES["wind"])
+    train = training_layout(train)
     rows = []
     for name in ("GBT", "RF"):
         model, _ = fit_or_load(name, "wind", FEATURES["wind"], train, params,
