@@ -31,7 +31,7 @@ def stratified_split(df: DataFrame, label: str = "label", fraction: float = TRAI
     keyed = df.withColumns({"__h": _row_hash(cols), "__one": F.lit(1)})
     order = [F.col(label).asc_nulls_first(), F.col("__h").asc(), *[F.col(c).asc_nulls_first() for c in cols]]
     ranked = prefix_sums(keyed, order, ["__one"], prefix="__rank")
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
+    sizes = ranked.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(label, "__n", F.coalesce(F.sum("__n").over(
         Window.orderBy(F.col(label).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"))
     out = ranked.join(F.broadcast(offsets), ranked[label].eqNullSafe(offsets[label])).drop(offsets[label])

@@ -2,7 +2,9 @@
 
 Prefix sums over a global order run without a single-partition window: rows are range
 partitioned by the order (a distributed sort), each partition computes its local running sums,
-and per-partition totals (one row per partition) give every partition its offset.
+and per-partition totals (one row per partition) give every partition its offset. The sorted
+rows are checkpointed with their partition id, so the running sums and the totals read the same
+stored ids however adaptive execution coalesces the two reads of the sort.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plumetrace.session import shared_dir
+
 # Accuracy parameter of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -18,7 +22,8 @@ QUANTILE_ACCURACY = 10000
 def prefix_sums(df: DataFrame, order: list[Column], sums: list[str], prefix: str = "cum_") -> DataFrame:
     """Add inclusive running sums of ``sums`` along the global ``order`` (ties ordered arbitrarily,
     so callers order by a unique key)."""
-    ordered = df.orderBy(*order).withColumn("__pid", F.spark_partition_id())
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ordered.withColumns({f"__local_{c}": F.sum(c).over(local_w) for c in sums})
     totals = ordered.groupBy("__pid").agg(*[F.sum(c).alias(f"__tot_{c}") for c in sums])

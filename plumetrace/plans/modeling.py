@@ -189,6 +189,8 @@ def classify(spark: SparkSession, frame: DataFrame, variant: str, models: list[s
     training times) and the fitted models under ``out_dir``/models.
     """
     features = features or FEATURES[variant]
+    # The split, class weights, median and both sides all read the frame; compute it once.
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = prepare(frame, features, split)
     train = training_layout(train)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
@@ -202,6 +204,7 @@ def classify(spark: SparkSession, frame: DataFrame, variant: str, models: list[s
             imps[name] = dict(importances(model, features))
     train.unpersist()
     test.unpersist()
+    frame.unpersist()
     result = spark.createDataFrame(rows, metrics_schema())
     doc = {"variant": variant, "split": split,
            "models": [r.asDict() for r in rows], "feature_importances": imps}

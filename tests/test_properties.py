@@ -105,6 +105,31 @@ def test_auc_matches_brute_force(spark):
     assert abs(M.auc_pr(df).first()[0] - area) < 1e-12
 
 
+def test_prefix_sums_under_tight_coalescing(spark):
+    from plumetrace.operators.stats import prefix_sums
+    keys = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+            "spark.sql.shuffle.partitions"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set(keys[0], "16k")
+    spark.conf.set(keys[1], "1k")
+    spark.conf.set(keys[2], "32")
+    try:
+        df = spark.range(0, 30000, 1, 8).select((F.col("id") * 7919 % 30011).alias("k"), (F.col("id") % 5).alias("w"),
+                                                F.repeat(F.lit("x"), 40).alias("pad"))
+        got = {r["k"]: r["cum_w"] for r in prefix_sums(df, [F.col("k").asc()], ["w"]).select("k", "cum_w").collect()}
+        running, expect = 0, {}
+        for k, w in sorted((i * 7919 % 30011, i % 5) for i in range(30000)):
+            running += w
+            expect[k] = running
+        assert got == expect
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def test_threshold_metrics_zero_rows(spark):
     empty = spark.createDataFrame([], "label int, prediction int")
     row = M.threshold_metrics(M.confusion(empty)).first()
