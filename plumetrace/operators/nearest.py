@@ -169,3 +169,48 @@ def _best_type(catalogue: DataFrame, payload: list[str]) -> str:
     fields = ", ".join(f"p_{p}: {catalogue.schema[p].dataType.simpleString()}" for p in payload)
     cand = f"struct<name: string, clat: double, clon: double{', ' + fields if fields else ''}>"
     return f"struct<d: double, name: string, clat: double, clon: double, c: {cand}>"
+
+
+def sources_within(points: DataFrame, catalogue: DataFrame, lat: str, lon: str, radius_km: float, prefix: str,
+                   flag: str | None = None) -> DataFrame:
+    """Add ``{prefix}_count``: catalogue rows within ``radius_km`` great-circle distance of each point.
+
+    With ``flag`` (a 0 / 1 catalogue column) also adds ``{prefix}_flagged``, the number of those
+    rows with flag 1. Both are null for a point with a null position. Uses the same disc-cell
+    candidate lists as ``nearest_source``, so the count is exact while each point compares only
+    the candidates of its own cell; positions off the grid count against the whole catalogue.
+    """
+    payload = [flag] if flag else []
+    catalogue = catalogue.select("source_name", F.col("latitude").cast("double").alias("latitude"),
+                                 F.col("longitude").cast("double").alias("longitude"), *payload)
+    level = Level(radius_km, 1.0 if radius_km <= 300 else 10.0)
+    plat, plon = F.col(lat).cast("double"), F.col(lon).cast("double")
+    valid = _valid(plat, plon)
+    cells = _disc_cells(catalogue, level, payload)
+    cells = _maybe_broadcast(cells.withColumnsRenamed(
+        {"cell_lat": "__w_klat", "cell_lon": "__w_klon", "candidates": "__w_cand"}), _entries(cells))
+    n_sources = catalogue.count()
+    if n_sources > MAX_BROADCAST_ENTRIES:
+        raise ValueError(f"catalogue of {n_sources} rows is too large for the whole-catalogue count")
+    all_cands = catalogue.agg(F.collect_list(_candidate(catalogue, payload)).alias("__w_all")).withColumn(
+        "__w_kall", F.lit(0))
+    cell_lat, cell_lon = _point_cell(plat, plon, level.cell_deg)
+    out = points.withColumns({"__w_plat": F.when(valid, cell_lat), "__w_plon": F.when(valid, cell_lon),
+                              "__w_pall": F.when(~valid & plat.isNotNull() & plon.isNotNull(), F.lit(0))})
+    out = out.join(cells, (F.col("__w_plat") == F.col("__w_klat")) & (F.col("__w_plon") == F.col("__w_klon")), "left")
+    out = out.join(F.broadcast(all_cands), F.col("__w_pall") == F.col("__w_kall"), "left")
+    # A valid point with no listed cell has no source in range; others use the whole catalogue.
+    empty = F.array().cast(_candidates_type(catalogue, payload))
+    cands = F.when(valid, F.coalesce(F.col("__w_cand"), empty)).otherwise(F.col("__w_all"))
+    inside = F.filter(cands, lambda c: haversine_km(plat, plon, c["clat"], c["clon"]) <= F.lit(radius_km))
+    added = {f"{prefix}_count": F.size(inside)}
+    if flag:
+        added[f"{prefix}_flagged"] = F.size(F.filter(inside, lambda c: c[f"p_{flag}"] == 1))
+    positioned = plat.isNotNull() & plon.isNotNull()
+    out = out.withColumns({k: F.when(positioned, v).cast("int") for k, v in added.items()})
+    return out.drop("__w_plat", "__w_plon", "__w_pall", "__w_klat", "__w_klon", "__w_cand", "__w_all", "__w_kall")
+
+
+def _candidates_type(catalogue: DataFrame, payload: list[str]) -> str:
+    fields = ", ".join(f"p_{p}: {catalogue.schema[p].dataType.simpleString()}" for p in payload)
+    return f"array<struct<name: string, clat: double, clon: double{', ' + fields if fields else ''}>>"

@@ -21,7 +21,7 @@ from plumetrace.functions.ratios import is_null_or_nan, safe_ratio
 from plumetrace.operators.catalogue import clean_catalogue
 from plumetrace.operators.colocate import (CELL_KEYS, SO2_COLUMNS, colocate_pairs, no2_cell_stats,
                                            with_cells)
-from plumetrace.operators.nearest import nearest_source
+from plumetrace.operators.nearest import nearest_source, sources_within
 from plumetrace.operators.quality import quality_mask
 from plumetrace.operators.wind import attach_wind, with_back_trajectory
 from plumetrace.session import path_exists, read_table, work_path
@@ -350,6 +350,30 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("variant", "label")
 
 
+def source_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label ambiguity per date: how many masked SO2 pixels have more than one catalogue source,
+    or sources of both classes, within the label radius of their back-projected position.
+
+    A pixel labelled by its nearest source is only as sure as that source is alone in its disc;
+    ``mixed_class`` pixels could carry either label if the wind were slightly off.
+    """
+    inputs = Inputs.load(spark, data_dir)
+    so2, _ = masked_by_product(inputs.pixels)
+    traj = so2_trajectories(so2, inputs.wind)
+    disc = sources_within(traj, clean_catalogue(inputs.sources), "source_lat", "source_lon",
+                          LABEL_RADIUS_KM, "disc", flag="is_volcano")
+    n, v = F.col("disc_count"), F.col("disc_flagged")
+    per_date = disc.groupBy("date").agg(
+        F.count(F.lit(1)).alias("so2_pixels"),
+        F.count(n).alias("positioned_pixels"),
+        F.count_if(n >= 1).alias("with_source"),
+        F.count_if(n >= 2).alias("multi_source"),
+        F.count_if((v >= 1) & (v < n)).alias("mixed_class"),
+        F.max(n).alias("max_sources"))
+    share = F.when(F.col("with_source") > 0, F.col("multi_source") / F.col("with_source")).cast("double")
+    return per_date.withColumn("multi_source_share", share)
+
+
 # ------------------------------------------------- reference SQL (DuckDB, over the raw tables)
 # Brute-force statements of what the queries above return, used by the tests as oracles.
 
@@ -513,3 +537,25 @@ SELECT (SELECT count(*) FROM pixels WHERE product = 'SO2') AS so2_input_rows,
        (SELECT count(*) FROM feat WHERE label = 1) AS volcanic_rows,
        (SELECT count(*) FROM feat WHERE label = 0) AS industrial_rows
 """
+
+SOURCE_OVERLAP_REPORT_SQL = f"""
+WITH {_TRAJECTORY_SQL},
+cat AS ({CATALOGUE_CLEAN_SQL}),
+t AS (SELECT *, row_number() OVER () AS rid FROM traj),
+cnt AS (SELECT t.rid, count(*) AS n, count(*) FILTER (WHERE c.is_volcano = 1) AS nv
+        FROM t, cat c
+        WHERE t.source_lat IS NOT NULL AND t.source_lon IS NOT NULL
+          AND {_haversine_sql('t.source_lat', 't.source_lon', 'c.latitude', 'c.longitude')} <= 150.0
+        GROUP BY t.rid),
+per AS (SELECT t.date, CASE WHEN t.source_lat IS NOT NULL AND t.source_lon IS NOT NULL
+                            THEN coalesce(cnt.n, 0) END AS n, coalesce(cnt.nv, 0) AS nv
+        FROM t LEFT JOIN cnt USING (rid))
+SELECT date, CAST(count(*) AS BIGINT) AS so2_pixels, CAST(count(n) AS BIGINT) AS positioned_pixels,
+       CAST(count(*) FILTER (WHERE n >= 1) AS BIGINT) AS with_source,
+       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS multi_source,
+       CAST(count(*) FILTER (WHERE nv >= 1 AND nv < n) AS BIGINT) AS mixed_class,
+       CAST(max(n) AS INTEGER) AS max_sources,
+       CASE WHEN count(*) FILTER (WHERE n >= 1) > 0
+            THEN count(*) FILTER (WHERE n >= 2) / count(*) FILTER (WHERE n >= 1) END AS multi_source_share
+FROM per GROUP BY date
+"""

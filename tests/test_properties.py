@@ -17,7 +17,7 @@ from plumetrace.functions.geo import haversine_km
 from plumetrace.operators import metrics as M
 from plumetrace.operators import splits as S
 from plumetrace.operators.catalogue import clean_catalogue
-from plumetrace.operators.nearest import nearest_source
+from plumetrace.operators.nearest import nearest_source, sources_within
 from plumetrace.plans import checks, evaluation, ingestion, labelling, modeling
 from plumetrace.session import read_table
 from plumetrace.sources.cubes import CUBE_SCHEMA, grid_to_rows
@@ -85,6 +85,26 @@ def test_nearest_source_equals_brute_force(spark, tiny, radius):
             assert abs(r["n_dist_km"] - dist) < 1e-6 * max(1.0, dist)
 
 
+@pytest.mark.parametrize("radius", [150.0, 1000.0])
+def test_sources_within_equals_brute_force(spark, tiny, radius):
+    points, cat = _points(spark), _catalogue(spark, tiny)
+    cands = [(r["latitude"], r["longitude"], r["is_volcano"]) for r in cat.collect()]
+    got = sources_within(points, cat, "plat", "plon", radius, "w", flag="is_volcano").collect()
+    assert len(got) == points.count()
+    for r in got:
+        lat, lon = r["plat"], r["plon"]
+        if lat is None or lon is None:
+            assert r["w_count"] is None and r["w_flagged"] is None
+            continue
+        inside = []
+        for clat, clon, volcano in cands:
+            h = math.sin(math.radians(clat - lat) / 2) ** 2 + math.cos(math.radians(lat)) * math.cos(
+                math.radians(clat)) * math.sin(math.radians(clon - lon) / 2) ** 2
+            if 2 * 6371.0 * math.asin(math.sqrt(min(1.0, max(0.0, h)))) <= radius:
+                inside.append(volcano)
+        assert (r["w_count"], r["w_flagged"]) == (len(inside), sum(inside)), r
+
+
 def test_auc_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice([0, 1]), float(rnd.randint(0, 20)) / 4) for _ in range(400)] + [(1, None), (0, None)]
