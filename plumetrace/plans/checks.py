@@ -258,7 +258,7 @@ def load_wind(spark: SparkSession, wind: DataFrame, out_path: str) -> DataFrame:
     """Load collapsed wind into a date-partitioned table, skipping dates already stored.
 
     Returns the stored table; the completeness check of the newly loaded dates is appended to
-    ``<out_path>_checks``.
+    ``<out_path>_completeness``.
     """
     collapsed = collapse_wind(wind)
     if path_exists(spark, out_path):
@@ -268,7 +268,7 @@ def load_wind(spark: SparkSession, wind: DataFrame, out_path: str) -> DataFrame:
     (collapsed.repartition("date", spread(collapsed)).write.mode("append").partitionBy("date").parquet(out_path))
     stored = spark.read.parquet(out_path)
     check = grid_completeness(stored.join(new_dates, "date", "left_semi"))
-    check.write.mode("append").parquet(f"{out_path}_checks")
+    check.write.mode("append").parquet(f"{out_path}_completeness")
     return stored.select("date", "hour", "era5_lat", "era5_lon", "u_wind_850", "v_wind_850")
 
 
