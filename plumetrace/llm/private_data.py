@@ -47,21 +47,22 @@ _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?"
 _CAPITALISED = r"\p{Lu}[\p{L}'’-]+"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES).split())
 _TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
-_BEGIN, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-PRIVATE = "|".join([
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
-    rf"{_BEGIN}(?=\p{{Lu}})(?:(?:{_GIVEN})(?= \p{{Lu}}\p{{Ll}})|(?<=\p{{L}}\.? )(?<={_TITLE}|{_TITLE}\p{{Lu}}\p{{L}}{{1,15}} |"
-    rf"\b(?:{_GIVEN}) ){_CAPITALISED}|AKIA[A-Z0-9]{{16}}|[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?){_END}",
-    rf"{_BEGIN}{_SECRET_NAME}[^\s\"']{{6,}}",
-    rf"{_BEGIN}(?=\d)(?:(?:\d{{1,3}}\.){{3}}\d{{1,3}}|(?:\d[ -]?){{12,18}}\d|\d{{3}}-\d{{2}}-\d{{4}}|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}){_END}",
-    rf"\+\d{{1,3}}(?:[ .-]?\(\d{{1,4}}\))?(?:[ .-]?\d{{2,4}}){{2,5}}{_END}",
-    rf"\(\d{{3}}\) ?\d{{3}}-\d{{4}}{_END}",
-])
+_END = r"(?![\p{L}\p{N}])"
+PRIVATE = r"(?<![\p{L}\p{N}])(?:" + "|".join([
+    r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.)+\p{L}{2,}",
+    rf"(?=\p{{Lu}})(?:{_TITLE}{_CAPITALISED}(?: {_CAPITALISED})?|(?:{_GIVEN}) {_CAPITALISED}|"
+    rf"AKIA[A-Z0-9]{{16}}|[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?){_END}",
+    rf"(?=[pstaPSTA]){_SECRET_NAME}[^\s\"']{{6,}}",
+    r"(?=\d)(?:(?:\d{1,3}\.){3}\d{1,3}|(?:\d[ -]?){12,18}\d|\d{3}-\d{2}-\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})" + _END,
+    r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}" + _END,
+    r"\(\d{3}\) ?\d{3}-\d{4}" + _END,
+]) + ")"
 # What stays of a value: a country code, the mark of a key, the name of a secret; and an address's top domain.
 _HEAD = rf"^(?:\+\d{{1,3}}(?=\D)|AKIA|{_SECRET_NAME})"
 _TAIL = r"\.\p{L}+$"
 _ADDRESS = r"^\d{1,3}(\.\d{1,3}){3}$"
 _CARD = r"^\d{13,19}$"
+_PERSON = rf"^(?:{_TITLE})?{_CAPITALISED}(?: {_CAPITALISED})?$"
 
 
 def _given_names(key: str) -> Column:
@@ -92,20 +93,20 @@ def with_identity(values: DataFrame) -> DataFrame:
 
 def draw(identities: DataFrame, key: str) -> DataFrame:
     """The surrogate ``name`` of each row (who, draw); another ``draw`` gives another one."""
-    def drawn(at: Column, size: int) -> Column:
-        return F.pmod(F.xxhash64("digest", at), F.lit(size)).cast("int")
+    def drawn(at: Column, size: Column) -> Column:
+        return F.pmod(F.xxhash64("digest", at), size).cast("int") + 1
 
     def other(letter: Column, at: Column) -> Column:
         same_row = F.lit(ALPHABETS[2])
         for letters in ALPHABETS:
             same_row = F.when(F.lit(letters).contains(letter), F.lit(letters)).otherwise(same_row)
-        return F.substring(same_row, F.pmod(F.xxhash64("digest", at), F.length(same_row)).cast("int") + 1, F.lit(1))
+        return F.substring(same_row, drawn(at, F.length(same_row)), F.lit(1))
 
     rows = identities.withColumn("digest", F.sha2(F.concat_ws(" ", F.lit(key), "who", "draw"), 256))
     rows = rows.withColumn("changed", F.array_join(F.transform(F.split("who", ""), other), ""))
     unchecked = F.expr("concat(left(who, 1), substring(changed, 2, length(changed) - 2))")
     checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(unchecked, d.cast("string"))), _passes)
-    octets = F.array_join(F.transform(F.split("who", r"\."), lambda _, at: (drawn(at, 254) + 1).cast("string")), ".")
+    octets = F.array_join(F.transform(F.split("who", r"\."), lambda _, at: drawn(at, F.lit(254)).cast("string")), ".")
     name = (F.when(F.col("who").rlike(_ADDRESS), octets)
             .when(F.col("who").rlike(_CARD) & _passes(F.col("who")), F.get(checked, F.lit(0)))
             .otherwise(F.coalesce(F.element_at(_given_names(key), F.col("who")), F.col("changed"))))
@@ -153,31 +154,38 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     return named.select("value", F.concat("head", new, "tail").alias("surrogate"))
 
 
+def _values(text: Column) -> Column:
+    """The different private values of a text; each name of a person is one of its own."""
+    found = F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))
+    names = lambda value: F.split(F.regexp_replace(value, rf"^{_TITLE}", ""), " ")
+    return F.array_distinct(F.flatten(F.transform(found, lambda v: F.when(v.rlike(_PERSON), names(v)).otherwise(F.array(v)))))
+
+
 def with_surrogates(documents: DataFrame, key: str = KEY, text: str = "text", count: str | None = None) -> DataFrame:
-    """``documents`` with private values in column ``text`` replaced, and their number in a new column ``count``.
+    """``documents`` with private values in column ``text`` replaced, and the number of different ones in a new column ``count``.
 
     Null texts stay null. Repeated rows and rows with a null id are treated like any other.
     """
     text_key = F.sha1(text)
-    found = F.regexp_extract_all(F.col(text), F.lit(PRIVATE), F.lit(0))
-    held = written(documents.select(text_key.alias("text_key"), F.explode(F.array_distinct(found)).alias("value")).distinct(), "private")
+    held = written(documents.select(text_key.alias("text_key"), F.explode_outer(_values(F.col(text))).alias("value"))
+                   .filter("value IS NOT NULL").distinct(), "private")
     by_value = written(surrogates(held.select("value").distinct(), key), "surrogates")
     by_text = written(held.join(by_value, "value").groupBy("text_key").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates")), "surrogates")
 
     joined = documents.join(by_text, text_key == by_text["text_key"], "left")
-    known = by_text["surrogates"]
+    known, found = by_text["surrogates"], F.regexp_extract_all(F.col(text), F.lit(PRIVATE), F.lit(0))
+    by_name = lambda value: F.array_join(F.transform(F.split(value, " "), lambda v: F.coalesce(F.element_at(known, v), v)), " ")
     pieces = F.zip_with(F.split(F.col(text), PRIVATE), found, lambda before, value: F.concat(
-        before, F.coalesce(F.element_at(known, value), value, F.lit(""))))
+        before, F.coalesce(F.element_at(known, value), by_name(value), F.lit(""))))
     new = F.when(known.isNotNull(), F.array_join(pieces, "")).otherwise(F.col(text))
     columns = [new.alias(text) if c == text else documents[c] for c in documents.columns]
     if count:
-        replaced = F.size(F.filter(found, lambda value: F.map_contains_key(known, value)))
-        columns.append(F.when(known.isNotNull(), replaced).otherwise(0).alias(count))
+        columns.append(F.coalesce(F.size(F.map_keys(known)), F.lit(0)).alias(count))
     return joined.select(columns)
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = KEY) -> DataFrame:
-    """The text of every document with surrogates for private values, and how many it has."""
+    """The text of every document with surrogates for private values, and how many different ones it has."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_surrogates(documents, key, count="n_replaced")
