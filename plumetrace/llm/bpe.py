@@ -82,13 +82,25 @@ def decode(spark: SparkSession, ids: Column, rank_path: str) -> Column:
     return raw_bytes(ids)
 
 
+def _rank_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
+def tokenized(spark: SparkSession, documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Rows (doc_id, n_tokens, ids, is_exact) of ``documents``; the last tells whether the ids decode to the text."""
+    path = _rank_path(tokenizer_dir)
+    ids = documents.select("doc_id", "text", encode(spark, F.col("text"), path).alias("ids"))
+    same = decode(spark, F.col("ids"), path) == F.coalesce("text", F.lit("")).cast("binary")
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("is_exact"))
+
+
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and decoded bytes, to verify a tokenized corpus.
 
     The last digest equals that of the text itself when the round trip is exact. Rows follow
     ``documents``: repeated rows stay, a null text counts as empty.
     """
-    rank_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    rank_path = _rank_path(tokenizer_dir)
     ids = read_table(spark, data_dir, "documents").select(
         "doc_id", encode(spark, F.col("text"), rank_path).alias("ids"))
     both = ids.withColumn("decoded", decode(spark, F.col("ids"), rank_path))

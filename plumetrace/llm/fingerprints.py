@@ -7,7 +7,7 @@ two sketches tell how much their texts share. As a column, a sketch is base64 te
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -67,28 +67,32 @@ def containment(a: np.ndarray, b: np.ndarray, size: int = SIZE) -> float:
     return min(1.0, shared / distinct_shingles(a, size))
 
 
-@F.pandas_udf("string")
-def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def fingerprint(text: Column | str) -> Column:
     """Column of a text column's sketches; null counts as empty."""
-    for batch in batches:
-        yield pd.Series([to_text(s) for texts in text_chunks(batch) for s in sketch_texts(texts)], dtype=object)
+    @F.pandas_udf("string")
+    def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([to_text(s) for texts in text_chunks(batch) for s in sketch_texts(texts)], dtype=object)
 
+    return sketched(text)
 
-def _estimate(measure) -> Column:
+
+def _estimate(measure: Callable[[np.ndarray, np.ndarray], float], a: Column | str, b: Column | str) -> Column:
     @F.pandas_udf("double")
     def estimated(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([measure(from_text(x), from_text(y)) for x, y in zip(a, b)], dtype=float)
 
-    return estimated
+    return estimated(a, b)
 
 
-#: Estimates from two sketch columns.
-resemblance_of, containment_of = _estimate(resemblance), _estimate(containment)
+def resemblance_of(a: Column | str, b: Column | str) -> Column:
+    """``resemblance`` of two sketch columns."""
+    return _estimate(resemblance, a, b)
 
 
-@F.pandas_udf("string")
-def _merged(sketches: pd.Series) -> str:
-    return to_text(merge([from_text(s) for s in sketches]))
+def containment_of(a: Column | str, b: Column | str) -> Column:
+    """``containment`` of the first of two sketch columns in the second."""
+    return _estimate(containment, a, b)
 
 
 def merged_fingerprints(df: DataFrame, keys: list[str], sketch: str, parts: int = 64) -> DataFrame:
@@ -96,6 +100,10 @@ def merged_fingerprints(df: DataFrame, keys: list[str], sketch: str, parts: int
 
     Groups are merged in ``parts`` parts first, so a group may hold most of the rows.
     """
+    @F.pandas_udf("string")
+    def merged(sketches: pd.Series) -> str:
+        return to_text(merge([from_text(s) for s in sketches]))
+
     part = F.pmod(F.xxhash64(sketch), F.lit(parts)).alias("__part")
-    merged = df.groupBy(*keys, part).agg(_merged(F.col(sketch)).alias(sketch))
-    return merged.groupBy(*keys).agg(_merged(F.col(sketch)).alias(sketch))
+    by_part = df.groupBy(*keys, part).agg(merged(F.col(sketch)).alias(sketch))
+    return by_part.groupBy(*keys).agg(merged(F.col(sketch)).alias(sketch))

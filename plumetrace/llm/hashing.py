@@ -4,7 +4,7 @@ A word is a run of ASCII letters, digits and non-ASCII characters; ASCII letters
 All arrays follow the bytes of the given texts, so callers pass texts in pieces (``text_chunks``).
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -42,11 +42,22 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def running_hash(data: np.ndarray) -> Callable[[np.ndarray, int | np.ndarray], np.ndarray]:
+    """A function that gives the hash of the ``size`` bytes from each of the given places on.
+
+    A hash is a polynomial of the bytes, taken as a difference of running sums, so that its cost doesn't
+    depend on their number.
+    """
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    shift = _powers(_BASE_INVERSE, len(data) + 1)
+    return lambda starts, size: mix((sums[starts + size] - sums[starts]) * shift[starts])
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of every text, in order, and the offsets of each text's words.
 
-    Words of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``. A word's hash is a polynomial of
-    its bytes, taken as a difference of running sums, so no word is handled on its own.
+    Words of text ``i`` are ``hashes[offsets[i]:offsets[i + 1]]``.
     """
     encoded = [text.encode("utf-8", "replace").lower() for text in texts]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
@@ -54,10 +65,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     inside = _WORD_BYTE[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
-    shift = _powers(_BASE_INVERSE, len(data))[starts]
-    hashes = mix((sums[ends] - sums[starts]) * shift)
+    hashes = running_hash(data)(starts, ends - starts)
     return hashes, np.concatenate([[0], np.searchsorted(starts, ends_of_text)])
 
 

@@ -133,6 +133,11 @@ def fit_on_labels(spark: SparkSession, data_dir: str, rows: int = TRAINING_ROWS)
     return fit(texts.join(F.broadcast(labels), "key"))  # the labels are at most ``rows`` pairs of numbers
 
 
+def without_toxic(documents: DataFrame, weights: pd.DataFrame) -> DataFrame:
+    """``documents`` whose text scores below ``THRESHOLD``."""
+    return documents.filter(score(documents.sparkSession, F.col("text"), weights) < THRESHOLD)
+
+
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and verdict of every document, with a mark on those that training never saw."""
     weights = fit_on_labels(spark, data_dir)

@@ -126,11 +126,10 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
 
 def with_first_copy(pages: DataFrame) -> DataFrame:
     """Pages with ``refers_to``: the smallest page_id with the same payload, null for that page itself."""
-    keyed = pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
-    first = keyed.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    copies = (join_per_key(keyed, first, "digest").filter("page_id > refers_to")
-              .select("page_id", "refers_to").distinct())
-    return pages.select("page_id", "url", "html").join(copies, "page_id", "left")
+    keyed = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
+    first = keyed.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    copied = join_per_key(keyed, first, "digest", "left")
+    return copied.select("page_id", "url", "html", F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
