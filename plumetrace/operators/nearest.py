@@ -17,6 +17,7 @@ Ties are broken by the smallest source name, then latitude, then longitude.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +25,8 @@ from pyspark.sql import functions as F
 
 from plumetrace.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-# A catalogue grid table whose candidate lists hold more entries than this is joined with a
-# shuffle instead of a broadcast.
-MAX_BROADCAST_ENTRIES = 2_000_000
+# Sources compared at once with points that have no source nearby.
+BLOCK_SOURCES = 100_000
 
 # Extra degrees added around every search disc so rounding never loses a candidate.
 MARGIN_DEG = 0.01
@@ -102,12 +102,12 @@ def _best(candidates: Column, lat: Column, lon: Column) -> Column:
     return F.array_min(scored)
 
 
-def _maybe_broadcast(table: DataFrame, entries: int) -> DataFrame:
-    return F.broadcast(table) if entries <= MAX_BROADCAST_ENTRIES else table
-
-
-def _entries(cells: DataFrame) -> int:
-    return cells.agg(F.coalesce(F.sum(F.size("candidates")), F.lit(0))).first()[0]
+def _in_blocks(catalogue: DataFrame, payload: list[str], column: str) -> Iterator[DataFrame]:
+    """The whole catalogue as one-row tables of about ``BLOCK_SOURCES`` candidates each."""
+    blocks = max(1, -(-catalogue.count() // BLOCK_SOURCES))
+    block = F.pmod(F.xxhash64("source_name", "latitude", "longitude"), F.lit(blocks))
+    for i in range(blocks):
+        yield catalogue.where(block == i).agg(F.collect_list(_candidate(catalogue, payload)).alias(column))
 
 
 def nearest_source(points: DataFrame, catalogue: DataFrame, lat: str, lon: str, prefix: str,
@@ -130,9 +130,8 @@ def nearest_source(points: DataFrame, catalogue: DataFrame, lat: str, lon: str,
     out = points.withColumn(best_col, F.lit(None).cast(_best_type(catalogue, payload)))
     for i, level in enumerate(levels):
         cells = _disc_cells(catalogue, level, payload)
-        entries = _entries(cells)
-        cells = _maybe_broadcast(cells.withColumnsRenamed(
-            {"cell_lat": f"__k{i}_lat", "cell_lon": f"__k{i}_lon", "candidates": f"__cand{i}"}), entries)
+        cells = cells.withColumnsRenamed(
+            {"cell_lat": f"__k{i}_lat", "cell_lon": f"__k{i}_lon", "candidates": f"__cand{i}"})
         cell_lat, cell_lon = _point_cell(plat, plon, level.cell_deg)
         open_row = valid & F.col(best_col).isNull()
         out = out.withColumns({f"__p{i}_lat": F.when(open_row, cell_lat),
@@ -147,16 +146,14 @@ def nearest_source(points: DataFrame, catalogue: DataFrame, lat: str, lon: str,
     need = F.col(best_col).isNull() & plat.isNotNull() & plon.isNotNull()
     if radius_km is not None:
         need = need & ~valid
-    all_cands = catalogue.agg(F.collect_list(_candidate(catalogue, payload)).alias("__all")).withColumn("__kall", F.lit(0))
-    n_sources = catalogue.count()
-    if n_sources > MAX_BROADCAST_ENTRIES:
-        raise ValueError(f"catalogue of {n_sources} rows is too large for the whole-catalogue fallback")
-    out = out.withColumn("__pall", F.when(need, F.lit(0)))
-    out = out.join(F.broadcast(all_cands), F.col("__pall") == F.col("__kall"), "left")
-    fallback = _best(F.col("__all"), plat, plon)
+    out = out.withColumns({"__pall": F.when(need, F.lit(0)), "__far": F.lit(None).cast(_best_type(catalogue, payload))})
+    for block in _in_blocks(catalogue, payload, "__all"):
+        out = out.join(F.broadcast(block.withColumn("__kall", F.lit(0))), F.col("__pall") == F.col("__kall"), "left")
+        out = out.withColumn("__far", F.least("__far", _best(F.col("__all"), plat, plon))).drop("__kall", "__all")
+    far = F.col("__far")
     if radius_km is not None:
-        fallback = F.when(fallback["d"] <= F.lit(radius_km), fallback)
-    out = out.withColumn(best_col, F.coalesce(F.col(best_col), F.when(need, fallback))).drop("__pall", "__kall", "__all")
+        far = F.when(far["d"] <= F.lit(radius_km), far)
+    out = out.withColumn(best_col, F.coalesce(F.col(best_col), far)).drop("__pall", "__far")
     b = F.col(best_col)
     return out.withColumns({
         f"{prefix}_name": b["name"],
@@ -187,28 +184,28 @@ def sources_within(points: DataFrame, catalogue: DataFrame, lat: str, lon: str,
     plat, plon = F.col(lat).cast("double"), F.col(lon).cast("double")
     valid = _valid(plat, plon)
     cells = _disc_cells(catalogue, level, payload)
-    cells = _maybe_broadcast(cells.withColumnsRenamed(
-        {"cell_lat": "__w_klat", "cell_lon": "__w_klon", "candidates": "__w_cand"}), _entries(cells))
-    n_sources = catalogue.count()
-    if n_sources > MAX_BROADCAST_ENTRIES:
-        raise ValueError(f"catalogue of {n_sources} rows is too large for the whole-catalogue count")
-    all_cands = catalogue.agg(F.collect_list(_candidate(catalogue, payload)).alias("__w_all")).withColumn(
-        "__w_kall", F.lit(0))
+    cells = cells.withColumnsRenamed({"cell_lat": "__w_klat", "cell_lon": "__w_klon", "candidates": "__w_cand"})
     cell_lat, cell_lon = _point_cell(plat, plon, level.cell_deg)
     out = points.withColumns({"__w_plat": F.when(valid, cell_lat), "__w_plon": F.when(valid, cell_lon),
                               "__w_pall": F.when(~valid & plat.isNotNull() & plon.isNotNull(), F.lit(0))})
     out = out.join(cells, (F.col("__w_plat") == F.col("__w_klat")) & (F.col("__w_plon") == F.col("__w_klon")), "left")
-    out = out.join(F.broadcast(all_cands), F.col("__w_pall") == F.col("__w_kall"), "left")
-    # A valid point with no listed cell has no source in range; others use the whole catalogue.
+
+    def tally(candidates: Column) -> dict[str, Column]:
+        inside = F.filter(candidates, lambda c: haversine_km(plat, plon, c["clat"], c["clon"]) <= F.lit(radius_km))
+        found = {f"{prefix}_count": F.coalesce(F.size(inside), F.lit(0))}
+        if flag:
+            found[f"{prefix}_flagged"] = F.coalesce(F.size(F.filter(inside, lambda c: c[f"p_{flag}"] == 1)), F.lit(0))
+        return found
+
+    # A valid point with no listed cell has no source in range; others count the whole catalogue.
     empty = F.array().cast(_candidates_type(catalogue, payload))
-    cands = F.when(valid, F.coalesce(F.col("__w_cand"), empty)).otherwise(F.col("__w_all"))
-    inside = F.filter(cands, lambda c: haversine_km(plat, plon, c["clat"], c["clon"]) <= F.lit(radius_km))
-    added = {f"{prefix}_count": F.size(inside)}
-    if flag:
-        added[f"{prefix}_flagged"] = F.size(F.filter(inside, lambda c: c[f"p_{flag}"] == 1))
+    out = out.withColumns(tally(F.coalesce("__w_cand", empty)))
+    for block in _in_blocks(catalogue, payload, "__w_all"):
+        out = out.join(F.broadcast(block.withColumn("__w_kall", F.lit(0))), F.col("__w_pall") == F.col("__w_kall"), "left")
+        out = out.withColumns({k: F.col(k) + v for k, v in tally(F.coalesce("__w_all", empty)).items()}).drop("__w_kall", "__w_all")
     positioned = plat.isNotNull() & plon.isNotNull()
-    out = out.withColumns({k: F.when(positioned, v).cast("int") for k, v in added.items()})
-    return out.drop("__w_plat", "__w_plon", "__w_pall", "__w_klat", "__w_klon", "__w_cand", "__w_all", "__w_kall")
+    out = out.withColumns({k: F.when(positioned, F.col(k)).cast("int") for k in tally(empty)})
+    return out.drop("__w_plat", "__w_plon", "__w_pall", "__w_klat", "__w_klon", "__w_cand")
 
 
 def _candidates_type(catalogue: DataFrame, payload: list[str]) -> str:

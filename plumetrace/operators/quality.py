@@ -16,6 +16,9 @@ PIXEL_COLUMNS = [
     "solar_zenith_angle", "sensor_zenith_angle", "so2_vcd_1km", "so2_vcd_7km", "aerosol_index",
     "surface_altitude",
 ]
+PIXEL_SCHEMA = ("lat float, lon float, time timestamp_ntz, date date, orbit int, product string, vcd float, "
+                "qa_value float, cloud_fraction float, solar_zenith_angle float, sensor_zenith_angle float, "
+                "so2_vcd_1km float, so2_vcd_7km float, aerosol_index float, surface_altitude float")
 
 
 def qa_threshold(product: str | Column = "product") -> Column:

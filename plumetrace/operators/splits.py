@@ -45,18 +45,19 @@ def source_sides(df: DataFrame, name: str = "nearest_source_name", label: str =
     """(name, side) for every distinct source: whole sources go to one side.
 
     A name's class is its smallest label; within a class, names are ranked by hash and the first
-    round(fraction * s) go to train. The table has one row per catalogue source, so the
-    per-class window is small.
+    round(fraction * s) go to train; a class of two sources or more keeps one for test. The table
+    has one row per catalogue source, so the per-class window is small.
     """
     names = df.groupBy(name).agg(F.min(label).alias("__cls"))
     w = Window.partitionBy("__cls").orderBy(F.xxhash64(F.lit(SEED), F.col(name)), F.col(name))
     ranked = names.withColumns({"__r": F.row_number().over(w), "__s": F.count(F.lit(1)).over(Window.partitionBy("__cls"))})
-    side = F.when(F.col("__r") <= F.round(F.col("__s") * fraction), "train").otherwise("test")
+    n_train = F.least(F.round(F.col("__s") * fraction), F.greatest(F.lit(1), F.col("__s") - 1))
+    side = F.when(F.col("__r") <= n_train, "train").otherwise("test")
     return ranked.select(name, side.alias("side"))
 
 
 def source_group_split(df: DataFrame, name: str = "nearest_source_name", label: str = "label",
                        fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Every row with the side of its source (broadcast join of the per-source table)."""
+    """Every row with the side of its source (joined from the per-source table)."""
     sides = source_sides(df, name, label, fraction)
-    return df.join(F.broadcast(sides), name, "left").select(*df.columns, "side")
+    return df.join(sides, name, "left").select(*df.columns, "side")

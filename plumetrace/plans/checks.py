@@ -17,7 +17,7 @@ from plumetrace.operators.quality import CLOUD_MAX, PIXEL_COLUMNS, qa_threshold,
 from plumetrace.operators.wind import (JOIN_KEYS, collapse_wind, wind_by_index,
                                        with_wind_keys)
 from plumetrace.plans.labelling import masked_by_product
-from plumetrace.session import attach_scalars, path_exists, read_table, spread, work_path
+from plumetrace.session import append_partitioned, attach_scalars, path_exists, read_table, work_path
 
 MEASURED_COLUMNS = ["lat", "lon", "vcd", "qa_value", "cloud_fraction", "solar_zenith_angle",
                     "sensor_zenith_angle", "so2_vcd_1km", "so2_vcd_7km", "aerosol_index",
@@ -265,9 +265,9 @@ def load_wind(spark: SparkSession, wind: DataFrame, out_path: str) -> DataFrame:
         done = spark.read.parquet(out_path).select("date").distinct()
         collapsed = collapsed.join(done, "date", "left_anti")
     new_dates = collapsed.select("date").distinct()
-    (collapsed.repartition("date", spread(collapsed)).write.mode("append").partitionBy("date").parquet(out_path))
+    append_partitioned(collapsed, out_path, "date")
     stored = spark.read.parquet(out_path)
-    check = grid_completeness(stored.join(new_dates, "date", "left_semi"))
+    check = grid_completeness(stored).join(new_dates, "date", "left_semi")  # a date needs the cells of all dates
     check.write.mode("append").parquet(f"{out_path}_completeness")
     return stored.select("date", "hour", "era5_lat", "era5_lon", "u_wind_850", "v_wind_850")
 

@@ -244,8 +244,10 @@ def coloc_count(inputs: Inputs, with_wind: bool = False) -> int:
     left = so2_trajectories(so2, inputs.wind) if with_wind else so2.select(*SO2_COLUMNS)
     stats = no2_cell_stats(no2).select(*CELL_KEYS, "no2_count")
     joined = with_cells(left).join(stats, on=CELL_KEYS, how="left")
-    total = joined.agg(F.sum(F.greatest(F.lit(1), F.coalesce("no2_count", F.lit(0))))).first()[0]
-    return int(total or 0)
+    pairs = F.sum(F.greatest(F.lit(1), F.coalesce("no2_count", F.lit(0))))
+    # Counting known winds too keeps the wind join in the plan; it adds no rows, so it would be dropped.
+    winds = [F.count("wind_speed")] if with_wind else []
+    return int(joined.agg(pairs, *winds).first()[0] or 0)
 
 
 def label_class_counts(inputs: Inputs, variant: str) -> DataFrame:
@@ -302,13 +304,13 @@ def nearest_source_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_features_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: wind-corrected labelled SO2-NO2 pair features, written and verified."""
     df = labelled_features(Inputs.load(spark, data_dir), "wind")
-    return write_and_verify(df, work_path(spark, "labelled_features_wind"))
+    return write_and_verify(df, work_path(spark, "labelled_features_wind", data_dir))
 
 
 def labelled_features_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ablation: pair features labelled from the pixel position, written and verified."""
     df = labelled_features(Inputs.load(spark, data_dir), "raw")
-    return write_and_verify(df, work_path(spark, "labelled_features_raw"))
+    return write_and_verify(df, work_path(spark, "labelled_features_raw", data_dir))
 
 
 def resume_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:

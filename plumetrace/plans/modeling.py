@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import time
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -105,7 +105,7 @@ def training_layout(train: DataFrame) -> DataFrame:
     cluster; the partition count follows the row count.
     """
     n = train.count()
-    parts = max(1, min(-(-n // ROWS_PER_TRAIN_PARTITION), 4 * train.sparkSession.sparkContext.defaultParallelism))
+    parts = max(1, -(-n // ROWS_PER_TRAIN_PARTITION))
     key = F.xxhash64(*train.columns)
     laid = train.repartition(parts, key).sortWithinPartitions(key, *train.columns)
     return laid.persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,26 +135,18 @@ def estimator(name: str, variant: str, features: list[str], params: ModelParams)
     return Pipeline(stages=stages)
 
 
-def fit_or_load(name: str, variant: str, features: list[str], train: DataFrame, params: ModelParams,
-                path: str) -> tuple[PipelineModel, float]:
-    """Fit a model (saving it and its training time under ``path``) or load the saved one.
+def fit(name: str, variant: str, features: list[str], train: DataFrame, params: ModelParams, path: str) -> tuple[PipelineModel, float]:
+    """Fit a model and save it under ``path``, in place of an earlier one; returns it with its training time.
 
-    A fitted model is always read back from ``path`` before use: the saved model carries no
-    training summary, whose link to the session would otherwise be shipped with every
-    scoring task (and fails to serialize once the session has recorded observations).
+    The model is read back before use: a saved model carries no training summary, whose link to the
+    session would otherwise be shipped with every scoring task (and fails to serialize once the session
+    has recorded observations).
     """
-    spark = train.sparkSession
-    if path_exists(spark, f"{path}/model"):
-        meta = spark.read.json(f"{path}/meta").first()
-        if meta is not None and meta["params"] == json.dumps(asdict(params), sort_keys=True):
-            return PipelineModel.load(f"{path}/model"), float(meta["train_time_s"])
     started = time.perf_counter()
     model = estimator(name, variant, features, params).fit(train)
     seconds = time.perf_counter() - started
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(seconds, json.dumps(asdict(params), sort_keys=True))],
-                          "train_time_s double, params string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-    return PipelineModel.load(f"{path}/model"), seconds
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path), seconds
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -196,7 +188,7 @@ def classify(spark: SparkSession, frame: DataFrame, variant: str, models: list[s
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     rows, imps = [], {}
     for name in models:
-        model, seconds = fit_or_load(name, variant, features, train, params, f"{out_dir}/models/{name}")
+        model, seconds = fit(name, variant, features, train, params, f"{out_dir}/models/{name}")
         pred = score(model, test).persist(StorageLevel.MEMORY_AND_DISK)
         rows.append(test_metrics(pred, name, seconds).first())
         pred.unpersist()
@@ -240,7 +232,7 @@ def classify_raw(spark: SparkSession, data_dir: str, params: ModelParams = Model
 def _train_and_score(spark: SparkSession, data_dir: str, name: str, params: ModelParams) -> DataFrame:
     frame = model_frame(spark, data_dir, "wind")
     train, test = prepare(frame, FEATURES["wind"])
-    model, _ = fit_or_load(name, "wind", FEATURES["wind"], training_layout(train), params,
+    model, _ = fit(name, "wind", FEATURES["wind"], training_layout(train), params,
                            f"{_out(spark, data_dir, 'wind')}/models/{name}")
     return score(model, test)
 
@@ -261,19 +253,18 @@ def train_lr_classifier(spark: SparkSession, data_dir: str, params: ModelParams
 
 
 def predict_pixels(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> DataFrame:
-    """Saved GBT model applied to every labelled pair (train-side imputation), both split sides."""
-    frame = model_frame(spark, data_dir, "wind")
-    train, _ = prepare(frame, FEATURES["wind"])
-    model, _ = fit_or_load("GBT", "wind", FEATURES["wind"], training_layout(train), params,
-                           f"{_out(spark, data_dir, 'wind')}/models/GBT")
-    sided = S.source_group_split(frame)
-    median = approx_quantiles(sided.where(F.col("side") == "train"), ["aerosol_index"], [0.5]).select(
-        F.col("aerosol_index")[0].alias("__median"))
-    allrows = attach_scalars(frame, median).withColumn("aerosol_index", F.coalesce("aerosol_index", "__median"))
-    complete = F.lit(True)
-    for c in FEATURES["wind"]:
-        complete = complete & F.col(c).isNotNull()
-    return score(model, allrows.where(complete).withColumn("class_weight", F.lit(1.0)))
+    """The GBT model saved by ``train_gbt_classifier`` applied to every labelled pair, both split sides.
+
+    Missing aerosol values get the median of the train side. Without a saved model one is trained first.
+    """
+    frame = model_frame(spark, data_dir, "wind").persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = prepare(frame, FEATURES["wind"])
+    path = f"{_out(spark, data_dir, 'wind')}/models/GBT"
+    if path_exists(spark, path):
+        model = PipelineModel.load(path)
+    else:
+        model, _ = fit("GBT", "wind", FEATURES["wind"], training_layout(train), params, path)
+    return score(model, train.unionByName(test))
 
 
 def feature_importances(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> DataFrame:
@@ -283,7 +274,7 @@ def feature_importances(spark: SparkSession, data_dir: str, params: ModelParams
     train = training_layout(train)
     rows = []
     for name in ("GBT", "RF"):
-        model, _ = fit_or_load(name, "wind", FEATURES["wind"], train, params,
+        model, _ = fit(name, "wind", FEATURES["wind"], train, params,
                                f"{_out(spark, data_dir, 'wind')}/models/{name}")
         ranked = sorted(importances(model, FEATURES["wind"]), key=lambda fi: (-fi[1], fi[0]))
         rows += [(name, f, v, i + 1) for i, (f, v) in enumerate(ranked)]
@@ -293,9 +284,9 @@ def feature_importances(spark: SparkSession, data_dir: str, params: ModelParams
 def label_ablation_run(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> DataFrame:
     """Tree models on both label variants: each test metric with wind and raw labels and the change."""
     wind = classify(spark, model_frame(spark, data_dir, "wind"), "wind", ["GBT", "RF"], params,
-                    _out(spark, data_dir, "wind")).withColumn("variant", F.lit("wind"))
+                    _out(spark, data_dir, "ablation_wind")).withColumn("variant", F.lit("wind"))
     raw = classify(spark, model_frame(spark, data_dir, "raw"), "raw", ["GBT", "RF"], params,
-                   _out(spark, data_dir, "raw")).withColumn("variant", F.lit("raw"))
+                   _out(spark, data_dir, "ablation_raw")).withColumn("variant", F.lit("raw"))
     return ablation_from_rows(wind.unionByName(raw))
 
 

@@ -87,7 +87,7 @@ def strong_scaling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     base = best.agg(F.min("n_workers").alias("base_workers"),
                     F.min_by("total_s", "n_workers").alias("base_total"))
     out = attach_scalars(best, base)
-    speedup = F.col("base_total") / F.col("total_s")
+    speedup = F.try_divide("base_total", "total_s")
     ideal = F.col("n_workers") / F.col("base_workers")
     return out.select("n_workers", "n_runs", "total_s", speedup.alias("speedup"), ideal.cast("double").alias("ideal"),
                       (speedup / ideal * 100).alias("efficiency_pct"))
@@ -108,8 +108,8 @@ def weak_scaling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     base = best.agg(F.min_by("total_s", F.struct("n_workers", "n_days")).alias("base_total"))
     out = attach_scalars(best, base)
     return out.select("n_workers", "n_days", "n_runs", "total_s",
-                      (F.col("total_s") / F.col("base_total")).alias("normalised"),
-                      ((F.col("total_s") - F.col("base_total")) / F.col("base_total") * 100).alias("degradation_pct"))
+                      F.try_divide("total_s", "base_total").alias("normalised"),
+                      (F.try_divide(F.col("total_s") - F.col("base_total"), "base_total") * 100).alias("degradation_pct"))
 
 
 def stage_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +40,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for persisted intermediate and output tables.
 
-    This is the session's checkpoint folder (``spark.checkpoint.dir``), which on a cluster names
-    storage every executor can reach, so persisted tables survive lost executors. Only when the
-    session has none (a local test session) a fresh folder is made and registered.
+    This is the folder that ``spark.checkpoint.dir`` names, the same in every session, so that a job
+    finds what an earlier session has finished. On a cluster it must be storage that all executors
+    reach. A local session without the setting gets a fresh folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not configured and not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="plumetrace-"))
-        current = sc.getCheckpointDir()
-    return current.rstrip("/")
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str, source: str | None = None) -> str:
@@ -84,12 +85,15 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
             .drop(key))
 
 
-# Files written per table partition at most; spreads a hot partition (for example one date holding
-# a large share of the rows) over several writer tasks.
-WRITE_SPREAD = 16
+def append_partitioned(df: DataFrame, path: str, *keys: str) -> None:
+    """Append rows to a table partitioned by ``keys``; large partitions are spread over more tasks by their size."""
+    df.hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(path)
 
 
-def spread(df: DataFrame, ways: int = WRITE_SPREAD) -> F.Column:
-    """A column in [0, ways) from a hash of the whole row, to repartition writes by
-    (partition columns, spread): rows of one output partition go to at most ``ways`` tasks."""
-    return F.pmod(F.xxhash64(*df.columns), F.lit(ways))
+def on_dates(df: DataFrame, dates: list) -> DataFrame:
+    """Rows of ``df`` whose date is one of ``dates`` (None standing for a null date)."""
+    known = [d for d in dates if d is not None]
+    keep = F.col("date").isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
+        keep = keep | F.col("date").isNull()
+    return df.where(keep)
