@@ -24,9 +24,9 @@ from plumetrace.session import read_table
 LENGTH = 200
 GRAM = 40
 
-# Regions around one anchor in one shard, and bytes sorted at once.
-SHARD_REGIONS = 2_000
+# Bytes sorted at once, and the regions around one anchor that go to one shard: as many as one sort holds.
 SORT_BYTES = 1 << 21
+SHARD_REGIONS = SORT_BYTES // 256
 
 _PLACE_BITS = np.uint64(28)
 
@@ -94,8 +94,8 @@ def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np
         reached *= 2
 
 
-def repeated_strings(regions: list[bytes]) -> list[np.ndarray]:
-    """For each region, whether each of its strings occurs at another place in any of them."""
+def repeated_strings(regions: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each region, which of its strings occur at another place in any of them, and which are the first of their kind."""
     data = np.frombuffer(b"".join(regions), dtype=np.uint8)
     sizes = np.array([len(r) for r in regions])
     firsts = np.cumsum(sizes) - sizes
@@ -113,7 +113,9 @@ def repeated_strings(regions: list[bytes]) -> list[np.ndarray]:
             done += part
     repeated = np.zeros(len(data), dtype=bool)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    return [repeated[a:a + size - LENGTH + 1] for a, size in zip(firsts, sizes)]
+    is_first = np.ones(len(data), dtype=bool)
+    is_first[order[1:][same]] = False
+    return [(repeated[a:b], is_first[a:b]) for a, b in zip(firsts, firsts + sizes - LENGTH + 1)]
 
 
 def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
@@ -124,16 +126,15 @@ def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Spans (first, end) of repeated strings of each region (anchor, shard, shards, region, data); anchors lie together.
 
-    Where an anchor has several shards, a digest of each string goes with it, for the others to compare.
+    Where an anchor has several shards, a digest of each different string goes with it, for the others to compare.
     """
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["anchor", "region"])
         out = []
-        for row, marks in zip(rows.itertuples(), repeated_strings(list(rows["data"]))):
-            digests = []
-            if row.shards > 1:
-                digests = [xxhash.xxh3_128_digest(row.data[i:i + LENGTH]) for i in range(len(marks))]
-            out.append((row.anchor, row.region, [{"first": a, "end": b} for a, b in _runs(marks)], digests))
+        for row, (repeated, is_first) in zip(rows.itertuples(), repeated_strings(list(rows["data"]))):
+            places = np.flatnonzero(is_first) if row.shards > 1 else ()
+            digests = [{"first": int(i), "digest": xxhash.xxh3_128_digest(row.data[i:i + LENGTH])} for i in places]
+            out.append((row.anchor, row.region, [{"first": a, "end": b} for a, b in _runs(repeated)], digests))
         return pd.DataFrame(out, columns=["anchor", "region", "spans", "digests"])
 
     held, size = [], 0
@@ -184,8 +185,9 @@ def _shared_strings(regions: DataFrame, texts: DataFrame) -> DataFrame:
     pieces = (texts.join(by_text, ["key", "check"]).select("text", "compared")
               .mapInPandas(cut, "anchor long, region long, shards long, data binary")
               .withColumn("shard", F.expr("pmod(region, shards)")).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard"))
-    found = written(pieces.mapInPandas(_compare, "anchor long, region long, spans array<struct<first: int, end: int>>, digests array<binary>"), "spans")
-    strings = found.select("anchor", "region", F.posexplode("digests").alias("first", "digest"))
+    found = written(pieces.mapInPandas(_compare, "anchor long, region long, spans array<struct<first: int, end: int>>, "
+                                             "digests array<struct<first: int, digest: binary>>"), "spans")
+    strings = found.select("anchor", "region", F.inline("digests"))
     met = strings.groupBy("digest").agg(F.count("*").alias("times")).filter("times > 1")
     across = join_per_key(strings, met, "digest").select("anchor", "region", "first", (F.col("first") + 1).alias("end"))
     return found.select("anchor", "region", F.inline("spans")).union(across)
