@@ -86,7 +86,7 @@ class GrayIndex:
         self.levels = []
         above = np.zeros(len(values), dtype=np.uint64)
         for values, shared in reversed(levels):
-            self.levels.append((values, shared & ~above))
+            self.levels.append((values, shared & ~above[:len(values)]))
             above = np.repeat(shared, self.FANOUT)
 
     def _uniform_roots(self) -> list[np.ndarray]:

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -120,6 +121,21 @@ def test_simhash_equals_naive_version():
     assert [simhash.simhash(t) for t in TEXTS] == [naive_simhash(t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("size", [1, 8, 9, 64, 65, 300, 1000])
+def test_gray_index_connects_all_near_values(size):
+    rng = random.Random(size)
+    values = set()
+    while len(values) < size:  # clusters of different density, and chains between their members
+        base = rng.getrandbits(64) if rng.random() < 0.1 or not values else rng.choice(sorted(values))
+        values.add(base ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))))
+    index = simhash.GrayIndex(np.array(sorted(values), dtype=np.uint64))
+    near = np.bitwise_count(index.values[:, None] ^ index.values[None, :]) <= 3
+    want = np.arange(size)
+    while not np.array_equal(lower := np.where(near, want, size).min(axis=1), want):
+        want = lower
+    assert index.connect(3).tolist() == want.tolist()
+
+
 def test_near_fingerprints_are_linked(spark):
     rng = random.Random(5)
     values = [rng.getrandbits(64) for _ in range(60)]
