@@ -129,7 +129,6 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Where an anchor has several shards, a digest of each different string goes with it, for the others to compare.
     """
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["anchor", "region"])
         out = []
         for row, (repeated, is_first) in zip(rows.itertuples(), repeated_strings(list(rows["data"]))):
             places = np.flatnonzero(is_first) if row.shards > 1 else ()
@@ -182,7 +181,9 @@ def _shared_strings(regions: DataFrame, texts: DataFrame) -> DataFrame:
                     for r in compared]
             yield pd.DataFrame(rows, columns=["anchor", "region", "shards", "data"])
 
-    pieces = (texts.join(by_text, ["key", "check"]).select("text", "compared")
+    # one row for each different text, so that copies don't send their regions again
+    different = texts.groupBy("key", "check").agg(F.first("text").alias("text"))
+    pieces = (different.join(by_text, ["key", "check"]).select("text", "compared")
               .mapInPandas(cut, "anchor long, region long, shards long, data binary")
               .withColumn("shard", F.expr("pmod(region, shards)")).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard"))
     found = written(pieces.mapInPandas(_compare, "anchor long, region long, spans array<struct<first: int, end: int>>, "

@@ -54,6 +54,21 @@ def test_repeated_passages_equal_brute_force(spark, tmp_path, documents, monkeyp
     assert {tuple(r) for r in repeats.documents_without_repeats(spark, str(tmp_path)).collect()} == want
 
 
+def test_copies_send_each_region_once(spark, monkeypatch):
+    compare = repeats._compare
+
+    def compare_once(batches):
+        batches = list(batches)
+        regions = [r for batch in batches for r in zip(batch["anchor"], batch["region"])]
+        assert len(regions) == len(set(regions))
+        yield from compare(iter(batches))
+
+    monkeypatch.setattr(repeats, "_compare", compare_once)
+    a, b = made_up_words(1, 90), made_up_words(4, 20) + " " + made_up_words(1, 90)
+    rows = spark.createDataFrame([(a,)] * 50 + [(b,)], "text string").repartition(5)
+    assert repeats.repeated_spans(repeats._with_keys(rows)).count() == 2
+
+
 def test_contamination_equals_brute_force(spark, tmp_path, documents):
     items = [(0, " ".join(TEXTS[4].split()[20:40])), (1, TEXTS[4].upper()), (2, None), (3, "!"), (4, "ha HA"), (5, "été"), (None, "one")]
     save(documents.select("doc_id", "text"), tmp_path, "documents")
