@@ -57,8 +57,10 @@ PRIVATE = r"(?<![\p{L}\p{N}])(?:" + "|".join([
     r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,5}" + _END,
     r"\(\d{3}\) ?\d{3}-\d{4}" + _END,
 ]) + ")"
+# No country code begins another one, so that they end where they should in compact numbers too.
+_COUNTRY_CODE = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 # What stays of a value: a country code, the mark of a key, the name of a secret; and an address's top domain.
-_HEAD = rf"^(?:\+\d{{1,3}}(?=\D)|AKIA|{_SECRET_NAME})"
+_HEAD = rf"^(?:{_COUNTRY_CODE}|AKIA|{_SECRET_NAME})"
 _TAIL = r"\.\p{L}+$"
 _ADDRESS = r"^\d{1,3}(\.\d{1,3}){3}$"
 _CARD = r"^\d{13,19}$"

@@ -117,6 +117,18 @@ def test_surrogates_are_consistent_and_different(spark):
     assert new[2].startswith("password=") and new[2] != texts[2] and len(new[2]) == len(texts[2])
 
 
+def test_compact_phone_numbers_are_replaced(spark):
+    # All numbers are made up for the test.
+    texts = ["Call +4915112345678, +49 151 12345678 or +49 (151) 1234-5678.", "Call +8613812345678 or +353861234567.", "Call +19885552485 or 988-555-2485."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in private_data.with_surrogates(rows, "key").orderBy("doc_id").collect()]
+    numbers = [[re.sub(r"\D", "", n) for n in re.findall(r"\+?[\d(][\d ()-]+\d", t)] for t in new]
+    old = [[re.sub(r"\D", "", n) for n in re.findall(r"\+?[\d(][\d ()-]+\d", t)] for t in texts]
+    assert not {n for found in numbers for n in found} & {n for found in old for n in found}
+    assert len(set(numbers[0])) == 1 and numbers[0][0].startswith("49") and numbers[2][0] == "1" + numbers[2][1]
+    assert numbers[1][0].startswith("86") and numbers[1][1].startswith("353")
+
+
 def test_surrogates_of_a_crowded_format_differ(spark):
     who = spark.range(60).selectExpr("concat(chr(97 + id % 20), chr(97 + id div 20)) who")  # many of the values that such names have
     drawn = private_data.different_surrogates(who, "key").collect()
