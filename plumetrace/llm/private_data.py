@@ -1,9 +1,11 @@
 """Personal data and secrets in texts, replaced by surrogates.
 
 Found are e-mail addresses, phone, card and social security numbers, IBANs, IP addresses, access keys,
-passwords, and names of people that follow a title or a common given name. Each gets a surrogate of the
-same kind, made from a secret key: numbers and letters change, while separators, case, script, country
-codes and valid check digits stay, and given names change to others of the same gender and script.
+passwords, and names of people that follow a title or a common given name, with all initials and
+capitalised words that belong to them. Where a text has such a name, each part of it is also replaced
+wherever else it stands alone. Each value gets a surrogate of the same kind, made from a secret key:
+numbers and letters change, while separators, case, script, country codes and valid check digits stay,
+and given names change to others of the same gender and script.
 
 The same value gets the same surrogate in all documents, however it is written, and different values
 get different ones: all surrogates of the corpus are compared, and one that is taken, or that is another
@@ -11,6 +13,7 @@ person's real value, is drawn again. Everything runs as DataFrame expressions.
 """
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,18 +42,33 @@ GIVEN_NAMES = [
 TITLES = ("Mr Mrs Ms Miss Dr Prof Sir Herr Herrn Frau Monsieur Madame Mademoiselle Mme Señor Señora Señorita Sr Sra Don "
           "Doña Господин Госпожа")
 
+# Lower-case words within names, and words that end a name although they are capitalised, as in headings.
+PARTICLES = "af al av bin da das de del della den der di do dos du el ibn la le ten ter van vom von zu zum zur"
+NO_NAMES = ("A About After Against Also An And Are As At Before But By Can Did For From Had Has Have He Her His How If In Into Is It Its "
+            "Nor Not Of On Or Our Over She So Than That The Their Then They This To Under Was We Were What When Where Which Who Why Will "
+            "With You Your Aber Als Am An Auf Aus Bei Das Dem Den Der Des Die Ein Eine Er Es Für Hat Ich Im Ist Mit Nach Nicht Oder Sie "
+            "Sind Über Und Vom Von Vor War Wie Wir Wird Zu Zum Zur Au Aux Avec Ce Ces Dans De Des Du Elle En Est Et Il Je La Le Les Mais "
+            "Nous Ou Par Pas Pour Que Qui Sur Un Une Vous Al Como Con Del El Ella Las Lo Los No Para Pero Por Se Sin Son Su Una Y "
+            "А В Для Его Её Ему И Из К Как На Не Но О Он Она Они От По При С Что Это Я")
+
 # Letters and digits change to others of the same row.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäèéêëìíîïòóôõöùúûü", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
              "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?"
-_CAPITALISED = r"\p{Lu}[\p{L}'’-]+"
+_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_CAPITALISED = rf"\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}+(?:-\p{{L}}+)*+{_END}"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES).split())
-_TITLE = rf"(?:{'|'.join(TITLES.split())})\.? "
-_END = r"(?![\p{L}\p{N}])"
-PRIVATE = r"(?<![\p{L}\p{N}])(?:" + "|".join([
+_TITLE = rf"(?:(?:{'|'.join(TITLES.split())})\.? )++"
+_INITIALS = r"(?:\p{Lu}(?:\. ?| ))*+"
+_SURNAME = rf"{_INITIALS}(?:(?:{'|'.join(PARTICLES.split())}) )*+(?!(?:{'|'.join(NO_NAMES.split())}){_END}){_CAPITALISED}"
+_FURTHER = rf"(?: {_SURNAME})*+"
+_NAME = rf"(?:{_TITLE}{_SURNAME}{_FURTHER}|(?:{_GIVEN})(?:-\p{{L}}+)*+ {_SURNAME}{_FURTHER})"
+# A capitalised word or an initial of a name.
+_NAME_PART = rf"{_START}(?:{_CAPITALISED}|\p{{Lu}}{_END})"
+PRIVATE = _START + "(?:" + "|".join([
     r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.)+\p{L}{2,}",
-    rf"(?=\p{{Lu}})(?:{_TITLE}{_CAPITALISED}(?: {_CAPITALISED})?|(?:{_GIVEN}) {_CAPITALISED}|"
+    rf"(?=\p{{Lu}})(?:{_NAME}|"
     rf"AKIA[A-Z0-9]{{16}}|[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?){_END}",
     rf"(?=[pstaPSTA]){_SECRET_NAME}[^\s\"']{{6,}}",
     r"(?=\d)(?:(?:\d{1,3}\.){3}\d{1,3}|(?:\d[ -]?){12,18}\d|\d{3}-\d{2}-\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})" + _END,
@@ -64,13 +82,13 @@ _HEAD = rf"^(?:{_COUNTRY_CODE}|AKIA|{_SECRET_NAME})"
 _TAIL = r"\.\p{L}+$"
 _ADDRESS = r"^\d{1,3}(\.\d{1,3}){3}$"
 _CARD = r"^\d{13,19}$"
-_PERSON = rf"^(?:{_TITLE})?{_CAPITALISED}(?: {_CAPITALISED})?$"
+_PERSON = rf"^{_NAME}$"
 
 
 def _given_names(key: str) -> Column:
-    """A map that gives each common given name, in lower case, another one of its gender and script."""
+    """A map that gives each common given name, in lower case, another one of its gender and script, and each initial another letter."""
     pairs = []
-    for group in GIVEN_NAMES:
+    for group in GIVEN_NAMES + [" ".join(letters) for letters in ALPHABETS[1:]]:
         names = sorted(group.lower().split(), key=lambda name: hashlib.sha256(f"{key} {name}".encode()).digest())
         pairs += [f"{name}:{other}" for name, other in zip(names, names[1:] + names[:1])]
     return F.str_to_map(F.lit(",".join(pairs)))
@@ -152,15 +170,43 @@ def surrogates(values: DataFrame, key: str) -> DataFrame:
     known = written(with_identity(values), "values")
     named = known.join(different_surrogates(known.select("who").distinct(), key), "who")
     new = (F.when(F.col("who").rlike(_ADDRESS), F.col("name"))
-           .when(F.map_contains_key(_given_names(key), F.col("who")), F.initcap("name")).otherwise(_written_like("body", "name")))
+           .when(F.map_contains_key(_given_names(key), F.col("who")), 
+                 F.when(F.col("body") == F.upper("body"), F.upper("name")).otherwise(F.initcap("name")))
+           .otherwise(_written_like("body", "name")))
     return named.select("value", F.concat("head", new, "tail").alias("surrogate"))
 
 
-def _values(text: Column) -> Column:
-    """The different private values of a text; each name of a person is one of its own."""
-    found = F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))
-    names = lambda value: F.split(F.regexp_replace(value, rf"^{_TITLE}", ""), " ")
-    return F.array_distinct(F.flatten(F.transform(found, lambda v: F.when(v.rlike(_PERSON), names(v)).otherwise(F.array(v)))))
+def _found(text: Column, pattern: Column) -> Column:
+    return F.regexp_extract_all(text, pattern, F.lit(0))
+
+
+def _name_parts(value: Column) -> Column:
+    return _found(F.regexp_replace(value, rf"^{_TITLE}", ""), F.lit(_NAME_PART))
+
+
+def _names(text: Column) -> Column:
+    """The different parts of all names of people in a text, without initials, as alternatives of a pattern; longer ones first."""
+    people = F.filter(_found(text, F.lit(PRIVATE)), lambda value: value.rlike(_PERSON))
+    parts = F.filter(F.flatten(F.transform(people, _name_parts)), lambda part: F.length(part) > 1)
+    return F.array_join(F.sort_array(F.array_distinct(parts), asc=False), "|")
+
+
+def _pattern(names: Column) -> Column:
+    """What to replace in a text with these ``names``: private values, and names that stand alone, in any case but lower."""
+    alone = F.concat(F.lit(rf"{PRIVATE}|{_START}(?=\p{{Lu}})(?iu:"), names, F.lit(f"){_END}"))
+    return F.when(names != "", alone).otherwise(F.lit(PRIVATE))
+
+
+def _values(text: Column, pattern: Column) -> Column:
+    """The different private values of a text; each part of a person's name is one of its own."""
+    parts = lambda value: F.when(value.rlike(_PERSON), _name_parts(value)).otherwise(F.array(value))
+    return F.array_distinct(F.flatten(F.transform(_found(text, pattern), parts)))
+
+
+def _replaced(text: Column, pattern: Column, new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new`` of each match in its place."""
+    pieces = F.zip_with(F.split(text, pattern), _found(text, pattern), lambda before, match: F.concat(before, F.coalesce(new(match), F.lit(""))))
+    return F.array_join(pieces, "")
 
 
 def with_surrogates(documents: DataFrame, key: str = KEY, text: str = "text", count: str | None = None) -> DataFrame:
@@ -169,18 +215,18 @@ def with_surrogates(documents: DataFrame, key: str = KEY, text: str = "text", co
     Null texts stay null. Repeated rows and rows with a null id are treated like any other.
     """
     text_key = F.sha1(text)
-    held = written(documents.select(text_key.alias("text_key"), F.explode_outer(_values(F.col(text))).alias("value"))
+    with_names = documents.select(text_key.alias("text_key"), F.col(text).alias("text"), _names(F.col(text)).alias("names"))
+    held = written(with_names.select("text_key", "names", F.explode_outer(_values(F.col("text"), _pattern(F.col("names")))).alias("value"))
                    .filter("value IS NOT NULL").distinct(), "private")
     by_value = written(surrogates(held.select("value").distinct(), key), "surrogates")
     by_text = written(held.join(by_value, "value").groupBy("text_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates")), "surrogates")
+        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates"), F.first("names").alias("names")), "surrogates")
 
     joined = documents.join(by_text, text_key == by_text["text_key"], "left")
-    known, found = by_text["surrogates"], F.regexp_extract_all(F.col(text), F.lit(PRIVATE), F.lit(0))
-    by_name = lambda value: F.array_join(F.transform(F.split(value, " "), lambda v: F.coalesce(F.element_at(known, v), v)), " ")
-    pieces = F.zip_with(F.split(F.col(text), PRIVATE), found, lambda before, value: F.concat(
-        before, F.coalesce(F.element_at(known, value), by_name(value), F.lit(""))))
-    new = F.when(known.isNotNull(), F.array_join(pieces, "")).otherwise(F.col(text))
+    known = by_text["surrogates"]
+    surrogate = lambda value: F.coalesce(F.element_at(known, value), value)
+    by_part = lambda value: F.when(value.rlike(_PERSON), _replaced(value, F.lit(_NAME_PART), surrogate)).otherwise(surrogate(value))
+    new = F.when(known.isNotNull(), _replaced(documents[text], _pattern(by_text["names"]), by_part)).otherwise(F.col(text))
     columns = [new.alias(text) if c == text else documents[c] for c in documents.columns]
     if count:
         columns.append(F.coalesce(F.size(F.map_keys(known)), F.lit(0)).alias(count))

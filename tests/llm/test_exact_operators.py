@@ -129,6 +129,25 @@ def test_compact_phone_numbers_are_replaced(spark):
     assert numbers[1][0].startswith("86") and numbers[1][1].startswith("353")
 
 
+def test_whole_names_are_replaced_wherever_they_stand(spark):
+    # All sentences are made up for the test.
+    texts = ["John Fitzgerald Kennedy spoke. Kennedy's brother and KENNEDY left. John stayed.", "John F. Kennedy and J. Kennedy met.",
+             "Smith came. Dr. Anna Smith saw a smith; Smith, not Smithson, and Prof. Dr. J.R. van der Berg-Lund. Berg-Lund left.",
+             "Smith and Kennedy are not named in full here.", "Mary Brown In The News. The end In brief.",
+             "Mary " + "Longname " * 5000 + "ends."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in private_data.with_surrogates(rows, "key").orderBy("doc_id").collect()]
+    first = re.fullmatch(r"(\w+) (\w{10}) (\w{7}) spoke\. (\w+)'s brother and ([A-Z]+) left\. (\w+) stayed\.", new[0])
+    assert first[3] == first[4] == first[5].capitalize() != "Kennedy" and first[1] == first[6] != "John" and first[2] != "Fitzgerald"
+    second = re.fullmatch(r"(\w+) ([A-Z])\. (\w+) and J\. (\w+) met\.", new[1])
+    assert second[1] == first[1] and second[2] != "F" and second[3] == second[4] == first[3]
+    third = re.fullmatch(r"(\w+) came\. Dr\. (\w+) (\w+) saw a smith; (\w+), not Smithson, and "
+                         r"Prof\. Dr\. ([A-Z])\.([A-Z])\. van der (\w+-\w+)\. (\w+-\w+) left\.", new[2])
+    assert third[1] == third[3] == third[4] != "Smith" and third[2] != "Anna" and third[7] == third[8] != "Berg-Lund"
+    assert new[3] == texts[3] and new[4].endswith(" In The News. The end In brief.") and "Brown" not in new[4]
+    assert "Longname" not in new[5] and len(new[5].split()) == 5002
+
+
 def test_surrogates_of_a_crowded_format_differ(spark):
     who = spark.range(60).selectExpr("concat(chr(97 + id % 20), chr(97 + id div 20)) who")  # many of the values that such names have
     drawn = private_data.different_surrogates(who, "key").collect()
