@@ -9,7 +9,8 @@ and given names change to others of the same gender and script.
 
 The same value gets the same surrogate in all documents, however it is written, and different values
 get different ones: all surrogates of the corpus are compared, and one that is taken, or that is another
-person's real value, is drawn again. Everything runs as DataFrame expressions.
+person's real value, is drawn again. Where a format is crowded, surrogates get longer until all differ.
+Everything runs as DataFrame expressions.
 """
 
 import hashlib
@@ -23,8 +24,9 @@ from plumetrace.session import read_table
 
 # Surrogates can be traced back by those who know the key: use one of your own, and keep it secret.
 KEY = "change me"
-# A value is drawn again at most so often. Only where nearly all numbers of a format occur, some stay alike.
-DRAWS = 40
+# So many surrogates of a value are drawn at its own length; each later one is longer by so many letters or digits.
+DRAWS = 3
+LONGER = 3
 
 # Common given names, by gender and script.
 GIVEN_NAMES = [
@@ -42,7 +44,8 @@ GIVEN_NAMES = [
 TITLES = ("Mr Mrs Ms Miss Dr Prof Sir Herr Herrn Frau Monsieur Madame Mademoiselle Mme Señor Señora Señorita Sr Sra Don "
           "Doña Господин Госпожа")
 
-# Lower-case words within names, and words that end a name although they are capitalised, as in headings.
+# Lower-case words within names; and capitalised words that end a name, as in headings. A surname such as He or Du
+# is one of these too: it counts right after a title or given name, but not where it stands alone.
 PARTICLES = "af al av bin da das de del della den der di do dos du el ibn la le ten ter van vom von zu zum zur"
 NO_NAMES = ("A About After Against Also An And Are As At Before But By Can Did For From Had Has Have He Her His How If In Into Is It Its "
             "Nor Not Of On Or Our Over She So Than That The Their Then They This To Under Was We Were What When Where Which Who Why Will "
@@ -61,8 +64,8 @@ _CAPITALISED = rf"\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}+(?:-\p{{L}}+)*+{_END}"
 _GIVEN = "|".join(" ".join(GIVEN_NAMES).split())
 _TITLE = rf"(?:(?:{'|'.join(TITLES.split())})\.? )++"
 _INITIALS = r"(?:\p{Lu}(?:\. ?| ))*+"
-_SURNAME = rf"{_INITIALS}(?:(?:{'|'.join(PARTICLES.split())}) )*+(?!(?:{'|'.join(NO_NAMES.split())}){_END}){_CAPITALISED}"
-_FURTHER = rf"(?: {_SURNAME})*+"
+_SURNAME = rf"{_INITIALS}(?:(?:{'|'.join(PARTICLES.split())}) )*+{_CAPITALISED}"
+_FURTHER = rf"(?: (?!(?:{'|'.join(NO_NAMES.split())})(?![\p{{L}}\p{{N}}.])){_SURNAME})*+"
 _NAME = rf"(?:{_TITLE}{_SURNAME}{_FURTHER}|(?:{_GIVEN})(?:-\p{{L}}+)*+ {_SURNAME}{_FURTHER})"
 # A capitalised word or an initial of a name.
 _NAME_PART = rf"{_START}(?:{_CAPITALISED}|\p{{Lu}}{_END})"
@@ -112,7 +115,7 @@ def with_identity(values: DataFrame) -> DataFrame:
 
 
 def draw(identities: DataFrame, key: str) -> DataFrame:
-    """The surrogate ``name`` of each row (who, draw); another ``draw`` gives another one."""
+    """The surrogate ``name`` of each row (who, draw); another ``draw`` gives another one, from ``DRAWS`` on a longer one."""
     def drawn(at: Column, size: Column) -> Column:
         return F.pmod(F.xxhash64("digest", at), size).cast("int") + 1
 
@@ -123,10 +126,12 @@ def draw(identities: DataFrame, key: str) -> DataFrame:
         return F.substring(same_row, drawn(at, F.length(same_row)), F.lit(1))
 
     rows = identities.withColumn("digest", F.sha2(F.concat_ws(" ", F.lit(key), "who", "draw"), 256))
-    rows = rows.withColumn("changed", F.array_join(F.transform(F.split("who", ""), other), ""))
+    longer = F.expr(f"rpad(who, length(who) + {LONGER} * greatest(draw - {DRAWS - 1}, 0), who)")
+    rows = rows.withColumn("changed", F.array_join(F.transform(F.split(longer, ""), other), ""))
     unchecked = F.expr("concat(left(who, 1), substring(changed, 2, length(changed) - 2))")
     checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(unchecked, d.cast("string"))), _passes)
-    octets = F.array_join(F.transform(F.split("who", r"\."), lambda _, at: drawn(at, F.lit(254)).cast("string")), ".")
+    highest = F.when(F.col("draw") < DRAWS, 254).otherwise(999)  # no host has the higher ones
+    octets = F.array_join(F.transform(F.split("who", r"\."), lambda _, at: drawn(at, highest).cast("string")), ".")
     name = (F.when(F.col("who").rlike(_ADDRESS), octets)
             .when(F.col("who").rlike(_CARD) & _passes(F.col("who")), F.get(checked, F.lit(0)))
             .otherwise(F.coalesce(F.element_at(_given_names(key), F.col("who")), F.col("changed"))))
@@ -137,24 +142,23 @@ def different_surrogates(identities: DataFrame, key: str) -> DataFrame:
     """A surrogate ``name`` for each of the different identities ``who``.
 
     A surrogate belongs to the smallest identity that drew it, and to none if it is a real value;
-    others draw again.
+    others draw again, until none is left.
     """
     drawn = written(draw(identities.withColumn("draw", F.lit(0)), key), "surrogates")
     free = ~F.map_contains_key(_given_names(key), F.col("who"))  # given names are only exchanged among each other
-    for _ in range(DRAWS):
+    while True:
         claims = drawn.filter(free).select("name", F.struct(F.lit(1).alias("rank"), "who").alias("by"))
         real = drawn.select(F.col("who").alias("name"), F.struct(F.lit(0).alias("rank"), "who").alias("by"))
         taken = claims.union(real).groupBy("name").agg(F.min("by").alias("by"), F.count("*").alias("n")).filter("n > 1")
         again = written(drawn.filter(free).join(taken, "name").filter("by.rank = 0 OR by.who != who")
                         .select("who", (F.col("draw") + 1).alias("draw")), "draws")
         if again.isEmpty():
-            break
+            return drawn.select("who", "name")
         drawn = written(drawn.join(again, "who", "left_anti").union(draw(again, key)), "surrogates")
-    return drawn.select("who", "name")
 
 
 def _written_like(body: str, name: str) -> Column:
-    """Letters and digits of ``name`` with the case and the separators of ``body``."""
+    """Letters and digits of ``name`` with the case and the separators of ``body``; what is longer follows at the end."""
     def put(done: Column, letter: Column) -> Column:
         new = F.substring(name, done["used"] + 1, F.lit(1))
         new = F.when(letter == F.lower(letter), new).otherwise(F.upper(new))
@@ -162,7 +166,11 @@ def _written_like(body: str, name: str) -> Column:
         return F.struct(F.concat(done["text"], F.when(counts, new).otherwise(letter)).alias("text"),
                         (done["used"] + counts.cast("int")).alias("used"))
 
-    return F.aggregate(F.split(body, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("used")), put)["text"]
+    def with_rest(done: Column) -> Column:
+        rest = F.substring(name, done["used"] + 1, F.length(name))
+        return F.concat(done["text"], F.when(F.col(body) == F.upper(body), F.upper(rest)).otherwise(rest))
+
+    return F.aggregate(F.split(body, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("used")), put, with_rest)
 
 
 def surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -187,7 +195,7 @@ def _name_parts(value: Column) -> Column:
 def _names(text: Column) -> Column:
     """The different parts of all names of people in a text, without initials, as alternatives of a pattern; longer ones first."""
     people = F.filter(_found(text, F.lit(PRIVATE)), lambda value: value.rlike(_PERSON))
-    parts = F.filter(F.flatten(F.transform(people, _name_parts)), lambda part: F.length(part) > 1)
+    parts = F.filter(F.flatten(F.transform(people, _name_parts)), lambda part: (F.length(part) > 1) & ~part.isin(NO_NAMES.split()))
     return F.array_join(F.sort_array(F.array_distinct(parts), asc=False), "|")
 
 

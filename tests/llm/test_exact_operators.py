@@ -155,6 +155,14 @@ def test_surrogates_of_a_crowded_format_differ(spark):
     assert not {r.name for r in drawn} & {r.who for r in drawn}
 
 
+def test_surrogates_of_a_full_format_differ(spark):
+    # Made up for the test: every name of a consonant and a vowel, so that no surrogate of that length is free.
+    names = [a + b for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    rows = spark.createDataFrame([(f"Mr. {name}",) for name in names], "text string")
+    new = [r.text.removeprefix("Mr. ") for r in private_data.with_surrogates(rows, "key").collect()]
+    assert len(set(new)) == len(names) and not set(new) & set(names)
+
+
 def naive_simhash(text):
     words = [w for w in re.split(rb"[\x20\x09-\x0D]+", (text or "").encode().lower()) if w]
     if not words:
