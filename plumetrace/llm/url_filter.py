@@ -4,10 +4,15 @@ Rules are written ``host/path``. A rule fits its host and all subdomains when th
 starts with the rule's path; the longest fitting rule decides. Other addresses are judged by their
 terms, found in one pass by an Aho-Corasick automaton. A term counts only between characters other
 than letters and digits. One strict term rejects an address, and so do soft terms whose weights,
-each term counted once, reach ``SOFT_LIMIT``.
+each term counted once in whatever form, reach ``SOFT_LIMIT``.
+
+The vocabulary is the file ``url_terms.txt``, with English, French, German and Spanish terms. Each line
+has a weight and all forms of one term. ``read_terms`` reads other lists of the same format.
 """
 
-from collections.abc import Iterator, Mapping
+import pkgutil
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 
 import ahocorasick
 import pandas as pd
@@ -27,12 +32,20 @@ RULES = {
 }
 
 SOFT_LIMIT = 2
-# Weight of each term; a weight of SOFT_LIMIT or more makes it strict.
-TERM_WEIGHTS = {
-    "adult": 2, "casino": 2, "escort": 2, "porn": 2, "spam": 2, "viagra": 2, "xxx": 2,
-    "bet": 1, "bonus": 1, "cheap": 1, "coupon": 1, "dating": 1, "farm": 1, "free": 1, "hot": 1,
-    "jackpot": 1, "loan": 1, "pills": 1, "replica": 1, "sex": 1, "win": 1,
-}
+
+
+def read_terms(lines: Iterable[str]) -> dict[str, tuple[str, int]]:
+    """The term, named by its first form, and its weight for each form in ``lines``; a weight of ``SOFT_LIMIT`` or more makes it strict."""
+    terms = {}
+    for weight, *forms in filter(None, map(str.split, lines)):
+        terms |= {form: (forms[0], int(weight)) for form in forms}
+    return terms
+
+
+@cache
+def common_terms() -> Mapping[str, tuple[str, int]]:
+    """The vocabulary that comes with this package."""
+    return read_terms(pkgutil.get_data(__package__, "url_terms.txt").decode().splitlines())
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -47,17 +60,17 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 
 class UrlJudge:
-    """Judges addresses by the given rules and term weights."""
+    """Judges addresses by the given rules and terms."""
 
-    def __init__(self, rules: Mapping[str, str], weights: Mapping[str, int], soft_limit: int):
+    def __init__(self, rules: Mapping[str, str], terms: Mapping[str, tuple[str, int]], soft_limit: int):
         self.verdicts, self.soft_limit = dict(rules), soft_limit
         self.paths: dict[str, list[str]] = {}
         for rule in sorted(rules, key=len, reverse=True):
             host, _, path = rule.partition("/")
             self.paths.setdefault(host, []).append("/" + path)
         self.terms = ahocorasick.Automaton()
-        for term, weight in weights.items():
-            self.terms.add_word(term, (term, weight))
+        for form, (term, weight) in terms.items():
+            self.terms.add_word(form, (len(form), term, weight))
         self.terms.make_automaton()
 
     def rule(self, host: str, path: str) -> str | None:
@@ -73,8 +86,8 @@ class UrlJudge:
         text, seen, total = url.lower(), set(), 0
         if not len(self.terms):
             return False
-        for last, (term, weight) in self.terms.iter(text):
-            first = last - len(term) + 1
+        for last, (length, term, weight) in self.terms.iter(text):
+            first = last - length + 1
             bounded = not text[first - 1:first].isalnum() and not text[last + 1:last + 2].isalnum()
             if bounded and term not in seen:
                 seen.add(term)
@@ -82,16 +95,19 @@ class UrlJudge:
         return total >= self.soft_limit
 
 
-def judge(url: Column, rules: Mapping[str, str] = RULES, weights: Mapping[str, int] = TERM_WEIGHTS,
+def judge(url: Column, rules: Mapping[str, str] = RULES, terms: Mapping[str, tuple[str, int]] | None = None,
           soft_limit: int = SOFT_LIMIT) -> Column:
     """``struct<host, path, rule, verdict>`` for a column of addresses.
 
     ``rule`` is null where the terms decide. Null and malformed addresses have empty host and path;
-    null has no terms and is allowed. Rules and terms are configuration and travel with the task.
+    null has no terms and is allowed. ``terms`` are those of ``read_terms``, by default the common ones.
+    Rules and terms are configuration and travel with the task.
     """
+    terms = common_terms() if terms is None else terms
+
     @F.pandas_udf("host string, path string, rule string, verdict string")
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        by = UrlJudge(rules, weights, soft_limit)
+        by = UrlJudge(rules, terms, soft_limit)
         for urls in batches:
             rows = []
             for url in urls:

@@ -254,12 +254,23 @@ def test_urls_are_judged_by_rules_and_terms(spark):
              "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
              "http://a.com/casino": ("a.com", "/casino", "com/", "allow"), "http://a.com": ("a.com", "", None, "allow"),
              "http://a.net/es/": ("a.net", "/es/", "net/es/", "block"), "http://a.org/casino": ("a.org", "/casino", None, "block"),
-             "http://a.org/casinos": ("a.org", "/casinos", None, "allow"), "http://a.org/free-free": ("a.org", "/free-free", None, "allow"),
+             "http://a.org/casinos": ("a.org", "/casinos", None, "block"),
+             "http://a.org/casinova": ("a.org", "/casinova", None, "allow"), "http://a.org/free-free": ("a.org", "/free-free", None, "allow"),
              "http://a.org/free-pills": ("a.org", "/free-pills", None, "block"), "no address": ("", "", None, "allow"), None: ("", "", None, "allow")}
     rows = spark.createDataFrame([(u,) for u in cases], "url string")
     assert {r.url: tuple(r.by) for r in rows.select("url", url_filter.judge(F.col("url")).alias("by")).collect()} == cases
 
 
+def test_url_terms_count_in_all_forms_and_languages():
+    judge = url_filter.UrlJudge({}, url_filter.common_terms(), url_filter.SOFT_LIMIT)
+    for words in ("free-bets", "cheapest-loans", "escorts", "wetten-kostenlos", "rencontres-gratuites", "apuestas-gratis", "glücksspiele", "gluecksspiele"):
+        assert judge.rejects(f"http://{words}.example.net/"), words
+    for words in ("loan-loans", "bet-betting", "freedom", "better-winter", "credit-insurance", "club-sportif", "hotel-paris"):
+        assert not judge.rejects(f"http://{words}.example.net/"), words
+    own = url_filter.UrlJudge({}, url_filter.read_terms(["2 tulip tulips", ""]), url_filter.SOFT_LIMIT)
+    assert own.rejects("http://a.example/tulips") and not own.rejects("http://a.example/casino")
+
+
 def test_sketches_estimate_and_merge(spark):
     a, b = made_up_words(7, 4000), made_up_words(8, 4000)
     mixed = " ".join(a.split()[:2000] + b.split()[:2000])
