@@ -75,7 +75,7 @@ def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np
     words = np.zeros(len(data), dtype=np.uint64)
     for i in range(8):
         words = words << np.uint64(8) | padded[i:i + len(data)]
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     new = np.append(True, words[order][1:] != words[order][:-1])
     ranks, reached = {}, 8
     while True:
@@ -87,7 +87,7 @@ def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np
             return order, ranks
         members = order[alike]
         follows = np.append(rank, np.full(reached, -1))[members + reached]
-        within = np.lexsort((follows, rank[members]))
+        within = np.argsort(rank[members] * (len(data) + 1) + follows)  # by rank, then by what follows, which is at least -1
         order[alike] = members[within]
         follows = follows[within]
         new[alike[1:]] |= (follows[1:] != follows[:-1]) & (alike[1:] == alike[:-1] + 1)
