@@ -25,6 +25,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_CHARS = 100_000
 # No match of the split pattern goes on from a word character to white space, so a text may be cut here.
 _SAFE_CUT = re.compile(r"\w(?=[ \n])")
+# White space of this length and more is kept from the split pattern, which can't look ahead that far.
+LONG_SPACE = 10_000
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -45,8 +48,15 @@ def safe_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
     """Packed token ids of a text; none for null."""
-    parts = [np.array(encoding.encode_ordinary(part), dtype="<u4") for part in safe_parts(text or "")]
-    return np.concatenate(parts).tobytes()
+    text, start, parts = text or "", 0, []
+    for space in _LONG_SPACE.finditer(text):
+        # The pattern takes white space as one match, but leaves its last character to a word that follows.
+        end = space.end() - (space.end() < len(text))
+        parts += [encoding.encode_ordinary(part) for part in safe_parts(text[start:space.start()])]
+        parts.append(encoding._encode_single_piece(text[space.start():end]))
+        start = end
+    parts += [encoding.encode_ordinary(part) for part in safe_parts(text[start:])]
+    return np.concatenate([np.array(part, dtype="<u4") for part in parts]).tobytes()
 
 
 def _rank_bytes(spark: SparkSession, rank_path: str):
@@ -55,31 +65,26 @@ def _rank_bytes(spark: SparkSession, rank_path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(spark: SparkSession, text: Column, rank_path: str) -> Column:
-    """Packed token ids of a text column. Null and empty texts give no ids (empty binary)."""
-    ranks = _rank_bytes(spark, rank_path)
-
-    @F.pandas_udf("binary")
-    def packed_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(ranks.value)
-        for texts in batches:
-            yield pd.Series([encode_text(encoding, text) for text in texts], dtype=object)
+def decode_ids(encoding: tiktoken.Encoding, ids: bytes | None) -> bytes:
+    """The bytes that packed token ids stand for; ids cut within a character give its bytes so far."""
+    return encoding.decode_bytes(np.frombuffer(ids or b"", dtype="<u4").tolist())
 
-    return packed_ids(text)
 
+def encode_and_decode(spark: SparkSession, text: Column, rank_path: str) -> Column:
+    """A text column's packed token ids (``ids``) and the bytes that they decode to (``decoded``).
 
-def decode(spark: SparkSession, ids: Column, rank_path: str) -> Column:
-    """The bytes that packed token ids stand for; ids cut within a character give its bytes so far."""
+    Both in one step, so that a task holds the vocabulary once. Null and empty texts give empty values.
+    """
     ranks = _rank_bytes(spark, rank_path)
 
-    @F.pandas_udf("binary")
-    def raw_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(ranks.value)
-        for packed in batches:
-            yield pd.Series([encoding.decode_bytes(np.frombuffer(p or b"", dtype="<u4").tolist()) for p in packed],
-                            dtype=object)
+        for texts in batches:
+            ids = [encode_text(encoding, text) for text in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [decode_ids(encoding, packed) for packed in ids]}, dtype=object)
 
-    return raw_bytes(ids)
+    return both(text)
 
 
 def _rank_path(tokenizer_dir: str | None) -> str:
@@ -88,10 +93,10 @@ def _rank_path(tokenizer_dir: str | None) -> str:
 
 def tokenized(spark: SparkSession, documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Rows (doc_id, n_tokens, ids, is_exact) of ``documents``; the last tells whether the ids decode to the text."""
-    path = _rank_path(tokenizer_dir)
-    ids = documents.select("doc_id", "text", encode(spark, F.col("text"), path).alias("ids"))
-    same = decode(spark, F.col("ids"), path) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", same.alias("is_exact"))
+    both = encode_and_decode(spark, F.col("text"), _rank_path(tokenizer_dir)).alias("both")
+    same = F.col("both.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return documents.select("doc_id", "text", both).select(
+        "doc_id", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"), "both.ids", same.alias("is_exact"))
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -100,9 +105,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     The last digest equals that of the text itself when the round trip is exact. Rows follow
     ``documents``: repeated rows stay, a null text counts as empty.
     """
-    rank_path = _rank_path(tokenizer_dir)
-    ids = read_table(spark, data_dir, "documents").select(
-        "doc_id", encode(spark, F.col("text"), rank_path).alias("ids"))
-    both = ids.withColumn("decoded", decode(spark, F.col("ids"), rank_path))
-    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    both = encode_and_decode(spark, F.col("text"), _rank_path(tokenizer_dir)).alias("both")
+    return read_table(spark, data_dir, "documents").select("doc_id", both).select(
+        "doc_id", (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"), F.sha2("both.decoded", 256).alias("decoded_sha256"))

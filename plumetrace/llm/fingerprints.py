@@ -7,6 +7,7 @@ two sketches tell how much their texts share. As a column, a sketch is base64 te
 """
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,10 +20,13 @@ from plumetrace.llm.hashing import combine, text_chunks, word_hashes
 SHINGLE = 5
 SIZE = 128
 
+# Scripts written without blanks (South-East Asian, Tibetan, kana, Chinese characters): each character is a word.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def sketch_texts(texts: list[str], shingle: int = SHINGLE, size: int = SIZE) -> list[np.ndarray]:
     """The sketch of each text."""
-    hashes, offsets = word_hashes(texts)
+    hashes, offsets = word_hashes([text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text) for text in texts])
     count = max(0, len(hashes) - shingle + 1)
     shingles = combine(*(hashes[i:i + count] for i in range(shingle)))
     sketches = []
@@ -77,6 +81,22 @@ def fingerprint(text: Column | str) -> Column:
     return sketched(text)
 
 
+def fingerprints_and_likeness(*texts: Column | str) -> Column:
+    """Sketches of several text columns (array ``fingerprints``) and the first one's ``resemblance`` to each (``likeness``).
+
+    All in one step, so that a task needs one Python worker; null counts as empty.
+    """
+    @F.pandas_udf("fingerprints array<string>, likeness array<double>")
+    def compared(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = [[s for part in text_chunks(column) for s in sketch_texts(part)] for column in batch]
+            rows = list(zip(*columns))
+            yield pd.DataFrame({"fingerprints": [[to_text(s) for s in row] for row in rows],
+                                "likeness": [[resemblance(row[0], s) for s in row] for row in rows]})
+
+    return compared(*texts)
+
+
 def _estimate(measure: Callable[[np.ndarray, np.ndarray], float], a: Column | str, b: Column | str) -> Column:
     @F.pandas_udf("double")
     def estimated(a: pd.Series, b: pd.Series) -> pd.Series:

@@ -206,24 +206,39 @@ def fingerprint_links(distinct: DataFrame, distance: int = DISTANCE) -> DataFram
     return dealt.mapInArrow(links, "high long, low long").distinct()
 
 
-def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Fingerprint and group of every row (doc_id, text): ``component_id`` is the smallest doc_id that it reaches.
 
+    ``keep`` names further columns to carry along.
+
     Null and empty texts have fingerprint 0 and are linked like any other. A row with a null doc_id
     joins the group of the rows with its fingerprint; its group is null if those are all null.
     """
-    rows = written(documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
+    rows = written(documents.select("doc_id", *keep, fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     roots = components(fingerprint_links(distinct.filter("id IS NOT NULL"), distance))
     groups = distinct.join(roots, distinct["id"] == roots["high"], "left").select(
         "fingerprint", F.coalesce("low", "id").alias("component_id"))
-    return join_per_key(rows, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_per_key(rows, groups, "fingerprint").select("doc_id", *keep, "fingerprint", "component_id")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each group, that with the smallest doc_id; rows without doc_id stay."""
-    repeated = near_duplicates(documents).filter("doc_id > component_id").select("doc_id").distinct()
-    return documents.join(repeated, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each group, that with the smallest doc_id; rows without doc_id stay.
+
+    A doc_id may repeat: each of its rows is judged by its own text. Of several rows of a group with its
+    smallest doc_id, one stays.
+    """
+    key = "__text_key"
+    keyed = documents.withColumn(key, F.xxhash64("text"))
+    found = near_duplicates(keyed, keep=(key,))
+    first = found.filter("doc_id = component_id").groupBy("doc_id").agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("n"))
+    later = found.filter("doc_id > component_id").select("doc_id", key)
+    also = found.filter("doc_id = component_id").join(first.filter("first < last"), "doc_id").filter(f"{key} > first").select("doc_id", key)
+    again = first.filter("n > 1").select("doc_id", F.col("first").alias(key))
+    once = keyed.join(later.union(also).union(again).distinct(), ["doc_id", key], "left_anti")
+    repeated = keyed.join(again, ["doc_id", key], "left_semi").dropDuplicates(["doc_id", key])
+    return once.unionByName(repeated).select(documents.columns)
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:

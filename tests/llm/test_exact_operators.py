@@ -218,6 +218,23 @@ def test_one_near_copy_stays(spark, documents):
     assert kept.filter("doc_id IS NULL").count() == 1
 
 
+def test_rows_with_a_repeated_doc_id_are_judged_by_their_texts(spark):
+    # Row "copy" repeats document 1 under the doc_id of another text; document 1 itself is delivered twice.
+    rows = [(1, made_up_words(1, 90)), (1, made_up_words(1, 90)), (2, made_up_words(1, 90)), (2, made_up_words(9, 90)), (3, None), (3, None), (4, "")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, rows[0][1]), (2, rows[3][1]), (3, None)]
+
+
+@pytest.mark.parametrize("space", [" ", "\n", "\r\n \t", "\u00a0 "])
+@pytest.mark.parametrize("end", ["", "word", "!"])
+def test_long_white_space_is_encoded_as_by_the_plain_tokenizer(space, end, monkeypatch):
+    encoding = bpe.load_encoding(open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE), "rb").read())
+    text = f"a{space * 6000}b {space * 9000}{end}"
+    assert np.frombuffer(bpe.encode_text(encoding, text), "<u4").tolist() == encoding.encode_ordinary(text)
+    longer = space * 2_000_000 + end  # more than the plain tokenizer can take
+    assert bpe.decode_ids(encoding, bpe.encode_text(encoding, longer)) == longer.encode()
+
+
 def test_tokens_decode_to_the_text(spark, documents):
     rows = bpe.tokenized(spark, documents).collect()
     assert all(r.is_exact for r in rows) and len(rows) == documents.count()
@@ -280,3 +297,15 @@ def test_sketches_estimate_and_merge(spark):
     rows = spark.createDataFrame([("g", a), ("g", b), ("g", None)], "k string, text string").withColumn("s", fingerprints.fingerprint("text"))
     whole = fingerprints.merge(fingerprints.sketch_texts([a, b]))
     assert fingerprints.merged_fingerprints(rows, ["k"], "s").first().s == fingerprints.to_text(whole)
+
+
+def test_sketches_of_text_without_blanks():
+    text = "".join(random.Random(4).choices("日本語文章検索言葉意味学習", k=400))
+    whole, edited, other = fingerprints.sketch_texts([text, text[:300] + text[:100], text[::-1]])
+    assert 0.4 < fingerprints.resemblance(whole, edited) < 0.95 and fingerprints.resemblance(whole, other) < 0.1
+
+
+def test_sketches_and_likeness_in_one_step(spark):
+    rows = spark.createDataFrame([("a b c d e f", "a b c d e g"), (None, ""), ("x", None)], "a string, b string")
+    found = rows.select("a", "b", fingerprints.fingerprints_and_likeness("a", "b").alias("f"), fingerprints.fingerprint("b").alias("own")).collect()
+    assert [r.f.likeness for r in found] == [[1, 1 / 3], [1, 1], [1, 0]] and all(r.f.fingerprints[1] == r.own for r in found)
