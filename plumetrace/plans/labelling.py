@@ -18,13 +18,14 @@ from pyspark.sql.window import Window
 
 from plumetrace.functions.geo import planar_displacement_km
 from plumetrace.functions.ratios import is_null_or_nan, safe_ratio
+from plumetrace.operators.by_date import content_marks, follow_input
 from plumetrace.operators.catalogue import clean_catalogue
 from plumetrace.operators.colocate import (CELL_KEYS, SO2_COLUMNS, colocate_pairs, no2_cell_stats,
                                            with_cells)
 from plumetrace.operators.nearest import nearest_source, sources_within
 from plumetrace.operators.quality import quality_mask
 from plumetrace.operators.wind import attach_wind, with_back_trajectory
-from plumetrace.session import path_exists, read_table, work_path
+from plumetrace.session import attach_scalars, on_dates, read_table, work_path
 
 # Pixels are labelled only when their nearest source is at most this far (km).
 LABEL_RADIUS_KM = 150.0
@@ -160,41 +161,26 @@ def write_and_verify(df: DataFrame, path: str, label: str = "label") -> DataFram
     return back
 
 
-class StopRequested(RuntimeError):
-    """Raised by the resumable job when asked to stop after a number of steps."""
-
-
 def resumable_features(spark: SparkSession, inputs: Inputs, work_dir: str, dates_per_step: int = 2,
                        stop_after_steps: int | None = None) -> DataFrame:
     """The flagship feature job in restartable steps.
 
-    The colocated, wind-joined and labelled pair rows are persisted to ``work_dir``/colocated,
-    partitioned by date, a few dates per Spark job. A date's partition appears only when its job
-    commits, so a restart skips dates already present and recomputes the rest. The feature
-    table is then written from the persisted rows and verified.
+    The colocated, wind-joined and labelled pair rows are persisted to ``work_dir``/colocated, a few dates per
+    Spark job. A restart reuses finished dates whose pixels, winds and catalogue are still the same and computes
+    the others. The feature table is then written from the persisted rows and verified.
     """
-    inter = f"{work_dir}/colocated"
-    labelled, no2 = labelled_so2(inputs, "wind")
-    pairs = colocate_pairs(labelled, no2.where(F.col("vcd") != 0), how="inner")
-    so2_dates = inputs.pixels.where(F.col("product") == "SO2").select("date").distinct()
-    all_dates = sorted(r[0] for r in so2_dates.collect())
-    done = set()
-    if path_exists(spark, inter):
-        done = {r[0] for r in spark.read.parquet(inter).select("date").distinct().collect()}
-    todo = [d for d in all_dates if d not in done]
-    for step, i in enumerate(range(0, len(todo), dates_per_step)):
-        if stop_after_steps is not None and step >= stop_after_steps:
-            raise StopRequested(f"stopped after {step} steps")
-        chunk = todo[i:i + dates_per_step]
-        (pairs.where(F.col("date").isin(chunk)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(inter))
-    if path_exists(spark, inter):
-        stored = spark.read.parquet(inter)
-        stored = stored.withColumn("so2_no2_ratio", safe_ratio("vcd", "no2_vcd"))
-        stored = stored.withColumn("wind_x_ratio", F.col("wind_speed") * F.col("so2_no2_ratio"))
-        features = stored.where(~is_null_or_nan("so2_no2_ratio")).select(*FEATURE_COLUMNS["wind"])
-    else:
-        features = spark.createDataFrame([], FEATURE_SCHEMA["wind"])
+    def pairs_of(dates: list) -> DataFrame:
+        labelled, no2 = labelled_so2(Inputs(on_dates(inputs.pixels, dates), on_dates(inputs.wind, dates), inputs.sources), "wind")
+        return colocate_pairs(labelled, no2.where(F.col("vcd") != 0), how="inner")
+
+    catalogue = content_marks(inputs.sources.withColumn("date", F.lit(None))).select(F.col("mark").alias("sources"))
+    winds = content_marks(inputs.wind).withColumnRenamed("mark", "winds")
+    marks = attach_scalars(content_marks(inputs.pixels).join(winds, "date", "left"), catalogue)
+    marks = marks.select("date", F.xxhash64("mark", "winds", "sources").alias("input_mark"))
+    stored = follow_input(spark, marks, pairs_of, pairs_of([]).schema, f"{work_dir}/colocated", dates_per_step, stop_after_steps)
+    stored = stored.withColumn("so2_no2_ratio", safe_ratio("vcd", "no2_vcd"))
+    stored = stored.withColumn("wind_x_ratio", F.col("wind_speed") * F.col("so2_no2_ratio"))
+    features = stored.where(~is_null_or_nan("so2_no2_ratio")).select(*FEATURE_COLUMNS["wind"])
     return write_and_verify(features, f"{work_dir}/features")
 
 

@@ -20,6 +20,7 @@ from plumetrace.operators.catalogue import clean_catalogue
 from plumetrace.operators.nearest import nearest_source, sources_within
 from plumetrace.plans import checks, evaluation, ingestion, labelling, modeling
 from plumetrace.session import read_table
+from plumetrace.operators.by_date import StopRequested
 from plumetrace.sources.cubes import CUBE_SCHEMA, grid_to_rows
 from plumetrace.streaming import features as stream_features
 from plumetrace.streaming import ingest as stream_ingest
@@ -263,7 +264,7 @@ def test_streaming_features_equal_batch_and_resume(spark, tiny):
 def test_resume_after_stop(spark, tiny):
     inputs = labelling.Inputs.load(spark, tiny)
     work = tempfile.mkdtemp(prefix="resume-")
-    with pytest.raises(labelling.StopRequested):
+    with pytest.raises(StopRequested):
         labelling.resumable_features(spark, inputs, work, dates_per_step=3, stop_after_steps=1)
     out = labelling.resumable_features(spark, inputs, work, dates_per_step=3)
     want = labelling.labelled_features(inputs, "wind")
