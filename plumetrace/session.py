@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written to a new place in the shared folder and read back.
+
+    Cuts the lineage like a checkpoint. In loops it is the better choice: Spark knows the size of a written
+    table, but multiplies its guesses for a checkpointed one from round to round.
+    """
+    path = f"{shared_dir(df.sparkSession)}/plumetrace/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row aggregate to every row of ``df``.
 

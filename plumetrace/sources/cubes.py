@@ -1,14 +1,8 @@
-"""Decoded wind cubes melted into the long hourly wind table.
+"""Decoded wind blocks melted into the long hourly wind table.
 
-A cube row holds one chunk of gridded 850 hPa wind: its date, the coordinates of its time,
-latitude and longitude axes, and u / v as nested arrays indexed [time][lat][lon]. Decoders
-emit one chunk per hour (or smaller), so a row stays bounded (about 1 M cells for one hour of
-a 0.25 degree global grid) whatever the number of days.
-
-The melt is a narrow transform with no shuffle: each level of nesting is zipped with its axis
-and exploded, so an output row carries only its own slice of the chunk, never the whole chunk.
-A value array shorter than its axis gives null values for the missing cells; a null value
-array counts as empty. Values beyond the end of an axis have no coordinate and are dropped.
+A block holds 850 hPa wind of some hours and one area: three axes, and u / v as time x latitude x longitude
+arrays, flattened row-major. The melt is a narrow transform with no shuffle. It cuts the arrays at each axis
+before it explodes that axis, so an output row carries only its own slice, never the whole block.
 """
 
 from __future__ import annotations
@@ -16,36 +10,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CUBE_SCHEMA = ("date date, hours array<tinyint>, latitudes array<float>, longitudes array<float>, "
-               "u_wind_850 array<array<array<float>>>, v_wind_850 array<array<array<float>>>")
-
-WIND_COLUMNS = ["date", "hour", "era5_lat", "era5_lon", "u_wind_850", "v_wind_850"]
+AXES = ["times", "latitude", "longitude"]
+VALUES = ["u_wind_850", "v_wind_850"]
+BLOCK_SCHEMA = ("block_path string, times array<timestamp_ntz>, latitude array<float>, longitude array<float>, "
+                "u_wind_850 array<float>, v_wind_850 array<float>")
 
 
-def _or_empty(c: Column, element: str) -> Column:
-    return F.coalesce(c, F.array().cast(f"array<{element}>"))
+def rejection() -> Column:
+    """Why a block can't be read, null for good ones: a missing or incomplete axis, or arrays that don't fit the axes."""
+    broken = F.when(F.coalesce(F.exists("times", lambda x: x.isNull()), F.lit(True)), "times")
+    for axis in AXES[1:]:
+        broken = broken.when(F.coalesce(F.exists(axis, lambda x: x.isNull() | F.isnan(x)), F.lit(True)), axis)
+    size = F.size("times").cast("long") * F.size("latitude") * F.size("longitude")
+    wrong = F.lit(None).cast("string")
+    for value in reversed(VALUES):
+        wrong = F.when(F.coalesce(F.size(value) != size, F.lit(True)), f"{value} has another length than its axes").otherwise(wrong)
+    return F.when(broken.isNotNull(), F.concat(broken, F.lit(" has missing values"))).otherwise(wrong)
 
 
-def _zip_explode(df: DataFrame, keep: list[str], axis: str, name: str, u: str, v: str, element: str) -> DataFrame:
-    """Rows of ``keep`` plus one row per position of ``axis``: its coordinate as ``name`` and the
-    u / v slices at that position as ``u`` / ``v``."""
-    zipped = F.arrays_zip(F.col(axis).alias("x"), _or_empty(F.col(u), element).alias("a"),
-                          _or_empty(F.col(v), element).alias("b"))
-    out = df.select(*keep, F.explode(zipped).alias("__z"))
-    return (out.select(*keep, F.col("__z.x").alias(name), F.col("__z.a").alias(u), F.col("__z.b").alias(v))
-            .where(F.col(name).isNotNull()))
+def _explode_axis(df: DataFrame, axis: str, step: Column, keep: list[str]) -> DataFrame:
+    """One row for each position of ``axis``, with its coordinate and its ``step`` values of each array."""
+    cut = F.transform(axis, lambda x, i: F.struct(x.alias(axis), *[F.slice(v, i * step + 1, step).alias(v) for v in VALUES]))
+    return df.select(*keep, F.inline(cut))
 
 
-def grid_to_rows(cubes: DataFrame) -> DataFrame:
-    """One wind row (date, hour, era5_lat, era5_lon, u_wind_850, v_wind_850) per cell of every cube.
+def grid_to_rows(blocks: DataFrame) -> DataFrame:
+    """One wind row (date, hour, era5_lat, era5_lon, u_wind_850, v_wind_850) for each element of good blocks.
 
-    Coordinates are kept as stored in the axes; ``cubes`` follows CUBE_SCHEMA.
+    ``blocks`` follows BLOCK_SCHEMA and has passed ``rejection``. Values and coordinates are kept as stored.
     """
-    c = cubes.select("date", "hours", "latitudes", "longitudes", "u_wind_850", "v_wind_850")
-    by_hour = _zip_explode(c, ["date", "latitudes", "longitudes"], "hours", "hour",
-                           "u_wind_850", "v_wind_850", "array<array<float>>")
-    by_lat = _zip_explode(by_hour, ["date", "hour", "longitudes"], "latitudes", "era5_lat",
-                          "u_wind_850", "v_wind_850", "array<float>")
-    cells = _zip_explode(by_lat, ["date", "hour", "era5_lat"], "longitudes", "era5_lon",
-                         "u_wind_850", "v_wind_850", "float")
-    return cells.select(*WIND_COLUMNS)
+    by_hour = _explode_axis(blocks, "times", F.size("latitude") * F.size("longitude"), ["latitude", "longitude"])
+    by_row = _explode_axis(by_hour, "latitude", F.size("longitude"), ["times", "longitude"])
+    cells = by_row.select("times", F.col("latitude").alias("era5_lat"), F.inline(F.arrays_zip("longitude", *VALUES)))
+    return cells.select(F.to_date("times").alias("date"), F.hour("times").cast("tinyint").alias("hour"), "era5_lat",
+                        F.col("longitude").alias("era5_lon"), *VALUES)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["pixels", "wind", "emission_sources", "granule_files", "granule_vars", "ingest_log",
-          "run_documents"]
+          "run_documents", "wind_cubes"]
 
 
 def data_root() -> str:

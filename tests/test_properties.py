@@ -21,7 +21,6 @@ from plumetrace.operators.nearest import nearest_source, sources_within
 from plumetrace.plans import checks, evaluation, ingestion, labelling, modeling
 from plumetrace.session import read_table
 from plumetrace.operators.by_date import StopRequested
-from plumetrace.sources.cubes import CUBE_SCHEMA, grid_to_rows
 from plumetrace.streaming import features as stream_features
 from plumetrace.streaming import ingest as stream_ingest
 
@@ -152,38 +151,6 @@ def test_prefix_sums_under_tight_coalescing(spark):
                 spark.conf.set(k, v)
 
 
-def test_grid_to_rows_equals_nested_loops(spark):
-    import datetime as dt
-    rnd = random.Random(5)
-
-    def value():
-        return rnd.choice([None, float("nan"), float(rnd.randint(-40, 40)) / 4])
-
-    cubes = []
-    for day in range(3):
-        hours = list(range(rnd.randint(1, 3)))
-        lats = [float(x) / 4 for x in rnd.sample(range(-360, 361), rnd.randint(1, 4))]
-        lons = [float(x) / 4 for x in rnd.sample(range(0, 1440), rnd.randint(1, 5))]
-        # Short, missing and over-long value arrays, as a partial decode could leave them.
-        u = [[[value() for _ in range(len(lons) + rnd.choice([-1, 0, 0, 1]))] for _ in lats] for _ in hours]
-        v = None if day == 2 else [[[value() for _ in lons] for _ in lats] for _ in hours[:-1] or hours]
-        cubes.append((dt.date(2026, 3, 2 + day), hours, lats, lons, u, v))
-    cubes.append((dt.date(2026, 3, 9), [], [], [], None, None))
-
-    def at(arr, *idx):
-        for i in idx:
-            if arr is None or i >= len(arr):
-                return None
-            arr = arr[i]
-        return arr
-
-    want = [(d, h, la, lo, at(u, i, j, k), at(v, i, j, k))
-            for d, hs, las, los, u, v in cubes
-            for i, h in enumerate(hs) for j, la in enumerate(las) for k, lo in enumerate(los)]
-    got = [tuple(r) for r in grid_to_rows(spark.createDataFrame(cubes, CUBE_SCHEMA)).collect()]
-    assert normalised_rows(got) == normalised_rows(want)
-
-
 def test_threshold_metrics_zero_rows(spark):
     empty = spark.createDataFrame([], "label int, prediction int")
     row = M.threshold_metrics(M.confusion(empty)).first()
