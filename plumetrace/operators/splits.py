@@ -61,3 +61,18 @@ def source_group_split(df: DataFrame, name: str = "nearest_source_name", label:
     """Every row with the side of its source (joined from the per-source table)."""
     sides = source_sides(df, name, label, fraction)
     return df.join(sides, name, "left").select(*df.columns, "side")
+
+
+def source_folds(df: DataFrame, folds: int, name: str = "nearest_source_name", label: str = "label") -> DataFrame:
+    """(name, fold) for every distinct source: all its rows lie in one fold, numbered from 0.
+
+    Sources are dealt out in the order of a hash, those that have both labels first and the others of each
+    label after them. So a label that occurs with ``folds`` sources or more has rows in every fold. The table has
+    one row per catalogue source, so the windows are small.
+    """
+    names = df.groupBy(name).agg(F.min(label).alias("__low"), F.max(label).alias("__high"))
+    both = F.col("__low") != F.col("__high")
+    group = Window.partitionBy(F.when(both, -1).otherwise(F.col("__low")))
+    place = F.row_number().over(group.orderBy(F.xxhash64(F.lit(SEED), F.col(name)), F.col(name))) - 1
+    after = F.when(both, 0).otherwise(F.sum(both.cast("int")).over(Window.partitionBy(F.lit(0))))
+    return names.select(name, ((place + after) % folds).cast("int").alias("fold"))

@@ -18,7 +18,7 @@ from plumetrace.operators import metrics as M
 from plumetrace.operators import splits as S
 from plumetrace.operators.stats import approx_quantiles, describe
 from plumetrace.plans.labelling import Inputs, features_sql, labelled_features
-from plumetrace.session import attach_scalars
+from plumetrace.session import attach_scalars, stored
 
 # Fixed clipping bounds of the model frame (outlier bounds of the wind-corrected features).
 CLIP_BOUNDS = {"so2_no2_ratio": (-376.52, 373.76), "wind_x_ratio": (-1967.43, 2141.78),
@@ -41,6 +41,11 @@ def _features(spark: SparkSession, data_dir: str, variant: str = "wind", keep=()
     return labelled_features(Inputs.load(spark, data_dir), variant, keep)
 
 
+def _features_once(spark: SparkSession, data_dir: str, variant: str = "wind") -> DataFrame:
+    """The feature table for reports that go through it several times; the labelling job runs once."""
+    return stored(_features(spark, data_dir, variant), "features")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c != "nearest_source_name"]
 
@@ -66,7 +71,7 @@ def inventory(df: DataFrame) -> DataFrame:
 
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per labelled source: class, feature rows, share and rank within the class."""
-    return inventory(_features(spark, data_dir))
+    return inventory(_features_once(spark, data_dir))
 
 
 def source_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +122,7 @@ def auc_roc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_pr_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact precision-recall AUC of the stand-in score."""
-    return M.auc_pr(stand_in_predictions(spark, data_dir))
+    return M.auc_pr(stored(stand_in_predictions(spark, data_dir), "predictions"))
 
 
 def confusion_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +160,10 @@ def model_input_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_model_frame(_features(spark, data_dir))
 
 
+def _model_frame_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_model_frame(_features_once(spark, data_dir))
+
+
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """1, 25, 50, 75 and 99 % approximate quantiles of the heavy-tailed columns of both variants."""
     parts = []
@@ -182,7 +191,7 @@ def winsorise(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def winsorise_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-variant features with heavy tails clipped at their 1 / 99 % quantiles, log displacement."""
-    df = _features(spark, data_dir, "raw")
+    df = _features_once(spark, data_dir, "raw")
     out = winsorise(df, HEAVY_TAILED["raw"])
     return out.withColumn("raw_dist_km", F.log1p("raw_dist_km"))
 
@@ -194,7 +203,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_group_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source-level 80/20 split of the model frame per class."""
-    return S.source_group_split(model_input_frame(spark, data_dir))
+    return S.source_group_split(_model_frame_once(spark, data_dir))
 
 
 def impute_with_median(df: DataFrame, column: str = "aerosol_index", fit: DataFrame | None = None) -> DataFrame:
@@ -206,7 +215,7 @@ def impute_with_median(df: DataFrame, column: str = "aerosol_index", fit: DataFr
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model frame with missing aerosol index filled by the median of the known values."""
-    return impute_with_median(model_input_frame(spark, data_dir))
+    return impute_with_median(_model_frame_once(spark, data_dir))
 
 
 def robust_scale(df: DataFrame, columns: list[str], fit: DataFrame | None = None) -> DataFrame:
@@ -239,7 +248,7 @@ def standard_scale(df: DataFrame, columns: list[str], fit: DataFrame | None = No
 
 def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-frame rows complete in the well-behaved columns, standardised to zero mean, unit std."""
-    frame = model_input_frame(spark, data_dir)
+    frame = _model_frame_once(spark, data_dir)
     kept = frame.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in STANDARD_COLUMNS]))
     return standard_scale(kept, STANDARD_COLUMNS)
 

@@ -27,7 +27,7 @@ from plumetrace.operators.stats import approx_quantiles
 from plumetrace.plans import evaluation as E
 from plumetrace.plans import labelling as L
 from plumetrace.plans.reports import ablation_from_rows
-from plumetrace.session import attach_scalars, path_exists, read_table, work_path
+from plumetrace.session import attach_scalars, path_exists, read_table, stored, work_path
 
 FEATURES = {
     "wind": ["so2_no2_ratio", "vcd_height_ratio", "aerosol_index", "wind_corrected_dist_km", "raw_dist_km",
@@ -230,7 +230,7 @@ def classify_raw(spark: SparkSession, data_dir: str, params: ModelParams = Model
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, name: str, params: ModelParams) -> DataFrame:
-    frame = model_frame(spark, data_dir, "wind")
+    frame = stored(model_frame(spark, data_dir, "wind"), "model_frame")
     train, test = prepare(frame, FEATURES["wind"])
     model, _ = fit(name, "wind", FEATURES["wind"], training_layout(train), params,
                            f"{_out(spark, data_dir, 'wind')}/models/{name}")
@@ -257,7 +257,7 @@ def predict_pixels(spark: SparkSession, data_dir: str, params: ModelParams = Mod
 
     Missing aerosol values get the median of the train side. Without a saved model one is trained first.
     """
-    frame = model_frame(spark, data_dir, "wind").persist(StorageLevel.MEMORY_AND_DISK)
+    frame = stored(model_frame(spark, data_dir, "wind"), "model_frame")
     train, test = prepare(frame, FEATURES["wind"])
     path = f"{_out(spark, data_dir, 'wind')}/models/GBT"
     if path_exists(spark, path):
@@ -269,7 +269,7 @@ def predict_pixels(spark: SparkSession, data_dir: str, params: ModelParams = Mod
 
 def feature_importances(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> DataFrame:
     """Importance and rank of each feature in the GBT and RF models of the wind-corrected variant."""
-    frame = model_frame(spark, data_dir, "wind")
+    frame = stored(model_frame(spark, data_dir, "wind"), "model_frame")
     train, _ = prepare(frame, FEATURES["wind"])
     train = training_layout(train)
     rows = []
