@@ -19,6 +19,8 @@ from plumetrace.llm.hashing import combine, text_chunks, word_hashes
 
 SHINGLE = 5
 SIZE = 128
+# Characters hashed at once; a longer text is hashed alone.
+CHUNK_CHARS = 1 << 18
 
 # Scripts written without blanks (South-East Asian, Tibetan, kana, Chinese characters): each character is a word.
 _UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -76,7 +78,7 @@ def fingerprint(text: Column | str) -> Column:
     @F.pandas_udf("string")
     def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([to_text(s) for texts in text_chunks(batch) for s in sketch_texts(texts)], dtype=object)
+            yield pd.Series([to_text(s) for texts in text_chunks(batch, CHUNK_CHARS) for s in sketch_texts(texts)], dtype=object)
 
     return sketched(text)
 
@@ -89,7 +91,7 @@ def fingerprints_and_likeness(*texts: Column | str) -> Column:
     @F.pandas_udf("fingerprints array<string>, likeness array<double>")
     def compared(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            columns = [[s for part in text_chunks(column) for s in sketch_texts(part)] for column in batch]
+            columns = [[s for part in text_chunks(column, CHUNK_CHARS) for s in sketch_texts(part)] for column in batch]
             rows = list(zip(*columns))
             yield pd.DataFrame({"fingerprints": [[to_text(s) for s in row] for row in rows],
                                 "likeness": [[resemblance(row[0], s) for s in row] for row in rows]})

@@ -146,7 +146,8 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Learn from rows (key, text, lang), about ``texts`` of each language; rows with a null are left out."""
     labelled = labelled.select("key", "text", "lang").dropna()
     share = labelled.groupBy("lang").agg((F.lit(texts * 1_000_000) / F.count("*")).alias("share"))
-    drawn = labelled.join(share, "lang").filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.col("share"))
+    # One row for each language, as in the model: sent to the texts, which stay where they are.
+    drawn = labelled.join(F.broadcast(share), "lang").filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.col("share"))
     counts = drawn.select("lang", "text").mapInPandas(count_sequences, "lang string, slot long, n long")
     return LanguageModel(counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
 

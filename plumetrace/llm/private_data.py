@@ -14,6 +14,7 @@ Everything runs as DataFrame expressions.
 """
 
 import hashlib
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from plumetrace.llm.storage import written
 from plumetrace.session import read_table
 
-# Surrogates can be traced back by those who know the key: use one of your own, and keep it secret.
-KEY = "change me"
+# Session setting with the secret key. Those who know it can trace surrogates back.
+KEY_SETTING = "spark.plumetrace.surrogateKey"
 # So many surrogates of a value are drawn at its own length; each later one is longer by so many letters or digits.
 DRAWS = 3
 LONGER = 3
@@ -217,11 +218,14 @@ def _replaced(text: Column, pattern: Column, new: Callable[[Column], Column]) ->
     return F.array_join(pieces, "")
 
 
-def with_surrogates(documents: DataFrame, key: str = KEY, text: str = "text", count: str | None = None) -> DataFrame:
+def with_surrogates(documents: DataFrame, key: str | None = None, text: str = "text", count: str | None = None) -> DataFrame:
     """``documents`` with private values in column ``text`` replaced, and the number of different ones in a new column ``count``.
 
+    Give a ``key``, or name one in the session by ``KEY_SETTING``, to get the same surrogates in every run. Without
+    one a new key is drawn and forgotten, so that nobody can trace the surrogates back.
     Null texts stay null. Repeated rows and rows with a null id are treated like any other.
     """
+    key = key or documents.sparkSession.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     text_key = F.sha1(text)
     with_names = documents.select(text_key.alias("text_key"), F.col(text).alias("text"), _names(F.col(text)).alias("names"))
     held = written(with_names.select("text_key", "names", F.explode_outer(_values(F.col("text"), _pattern(F.col("names")))).alias("value"))
@@ -241,7 +245,7 @@ def with_surrogates(documents: DataFrame, key: str = KEY, text: str = "text", co
     return joined.select(columns)
 
 
-def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = KEY) -> DataFrame:
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """The text of every document with surrogates for private values, and how many different ones it has."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_surrogates(documents, key, count="n_replaced")

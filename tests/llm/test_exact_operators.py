@@ -117,6 +117,18 @@ def test_surrogates_are_consistent_and_different(spark):
     assert new[2].startswith("password=") and new[2] != texts[2] and len(new[2]) == len(texts[2])
 
 
+def test_surrogates_without_a_key_differ_from_run_to_run(spark):
+    # A made-up address.
+    rows = spark.createDataFrame([("write to anna.smith@mail.example.org",)], "text string")
+    draw = lambda: private_data.with_surrogates(rows).first().text
+    assert draw() != draw() and "anna" not in draw()
+    spark.conf.set(private_data.KEY_SETTING, "of the session")
+    try:
+        assert draw() == draw() == private_data.with_surrogates(rows, "of the session").first().text
+    finally:
+        spark.conf.unset(private_data.KEY_SETTING)
+
+
 def test_compact_phone_numbers_are_replaced(spark):
     # All numbers are made up for the test.
     texts = ["Call +4915112345678, +49 151 12345678 or +49 (151) 1234-5678.", "Call +8613812345678 or +353861234567.", "Call +19885552485 or 988-555-2485."]
@@ -284,6 +296,9 @@ def test_url_terms_count_in_all_forms_and_languages():
         assert judge.rejects(f"http://{words}.example.net/"), words
     for words in ("loan-loans", "bet-betting", "freedom", "better-winter", "credit-insurance", "club-sportif", "hotel-paris"):
         assert not judge.rejects(f"http://{words}.example.net/"), words
+    for words in ("adult-education", "adult-literacy-course", "ford-escort-parts", "police-escort", "free-software", "games-for-children",
+                  "essex-county", "scunthorpe-news", "breast-cancer-care", "cocktail-recipes", "title-insurance", "sussex-university"):
+        assert not judge.rejects(f"http://{words}.example.net/"), words
     own = url_filter.UrlJudge({}, url_filter.read_terms(["2 tulip tulips", ""]), url_filter.SOFT_LIMIT)
     assert own.rejects("http://a.example/tulips") and not own.rejects("http://a.example/casino")
 
