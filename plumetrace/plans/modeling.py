@@ -177,6 +177,8 @@ def classify(spark: SparkSession, frame: DataFrame, variant: str, models: list[s
              out_dir: str, split: str = "source", features: list[str] | None = None) -> DataFrame:
     """Fit each model on train, score test, return one metrics row per model.
 
+    All metrics are null when no complete row is left to train on.
+
     Writes ``out_dir``/metrics (one JSON document with per-model metrics, importances and
     training times) and the fitted models under ``out_dir``/models.
     """
@@ -185,6 +187,8 @@ def classify(spark: SparkSession, frame: DataFrame, variant: str, models: list[s
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     train, test = prepare(frame, features, split)
     train = training_layout(train)
+    if train.isEmpty():
+        return spark.createDataFrame([(name, *[None] * (len(METRIC_COLUMNS) - 1)) for name in models], metrics_schema())
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     rows, imps = [], {}
     for name in models:
@@ -351,3 +355,21 @@ def timed_scaling_run(spark: SparkSession, data_dir: str) -> DataFrame:
     n_workers = spark.sparkContext.defaultParallelism
     return timed_run(spark, data_dir, "strong", n_workers, None,
                      out_path=work_path(spark, "timed_scaling_run", data_dir))
+
+
+def weak_scaling_run(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(),
+                     configurations: tuple[tuple[int, int], ...] = ((2, 1), (4, 2), (8, 4), (16, 8))) -> DataFrame:
+    """The timed run on growing numbers of days, compared with the run of the fewest workers.
+
+    A configuration is (n_workers, n_days); the first only labels the run, which uses the cluster it is given.
+    Each one writes its run document in place of its earlier one.
+    """
+    out = work_path(spark, "weak_scaling_run", data_dir)
+    runs = []
+    for n_workers, n_days in configurations:
+        found = timed_run(spark, data_dir, "weak_scaling", n_workers, n_days, params, f"{out}/{n_workers}w_{n_days}d")
+        runs.append(found.withColumn("n_days", F.lit(n_days)))
+    schema = runs[0].schema.add("normalised", "double").add("degradation_pct", "double")
+    rows = [run.first() for run in runs]
+    base = min(rows, key=lambda row: row["n_workers"])["total_elapsed_s"]
+    return spark.createDataFrame([(*row, row["total_elapsed_s"] / base, (row["total_elapsed_s"] - base) / base * 100) for row in rows], schema)
