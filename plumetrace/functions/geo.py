@@ -61,15 +61,15 @@ def wind_speed(u, v) -> Column:
     return F.sqrt(F.pow(as_double(u), 2) + F.pow(as_double(v), 2))
 
 
-def back_projected_lat(lat, v) -> Column:
-    """Latitude the air was at 24 h earlier, clamped to [-90, 90]; null without wind."""
-    moved = as_double(lat) - as_double(v) * F.lit(RESIDENCE_SECONDS * DEG_PER_METER_LAT)
+def back_projected_lat(lat, v, seconds: int = RESIDENCE_SECONDS) -> Column:
+    """Latitude the air was at ``seconds`` (24 h) earlier, clamped to [-90, 90]; null without wind."""
+    moved = as_double(lat) - as_double(v) * F.lit(seconds * DEG_PER_METER_LAT)
     return F.when(_col(v).isNotNull(), F.greatest(F.lit(-90.0), F.least(F.lit(90.0), moved)))
 
 
-def back_projected_lon(lat, lon, u) -> Column:
-    """Longitude 24 h earlier; not wrapped, so it may leave [-180, 180] near the poles."""
-    shift = as_double(u) * F.lit(RESIDENCE_SECONDS * DEG_PER_METER_LAT) / F.cos(F.radians(as_double(lat)))
+def back_projected_lon(lat, lon, u, seconds: int = RESIDENCE_SECONDS) -> Column:
+    """Longitude ``seconds`` (24 h) earlier; not wrapped, so it may leave [-180, 180] near the poles."""
+    shift = as_double(u) * F.lit(seconds * DEG_PER_METER_LAT) / F.cos(F.radians(as_double(lat)))
     return as_double(lon) - shift
 
 
@@ -80,6 +80,13 @@ def planar_displacement_km(lat, lon, src_lat, src_lon) -> Column:
     return F.sqrt(F.pow(dy, 2) + F.pow(dx, 2))
 
 
+def planar_offset_km(lat0, lon0, lat, lon) -> tuple[Column, Column]:
+    """(north, east): how far (lat, lon) lies from (lat0, lon0), the short way round the globe (111 km/degree)."""
+    north = (as_double(lat) - as_double(lat0)) * F.lit(KM_PER_DEGREE)
+    turn = F.pmod(as_double(lon) - as_double(lon0) + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    return north, turn * F.lit(KM_PER_DEGREE) * F.cos(F.radians(as_double(lat0)))
+
+
 def is_finite(c) -> Column:
     """Non-null, not NaN and not infinite."""
     c = _col(c)

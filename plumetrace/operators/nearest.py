@@ -208,6 +208,19 @@ def sources_within(points: DataFrame, catalogue: DataFrame, lat: str, lon: str,
     return out.drop("__w_plat", "__w_plon", "__w_pall", "__w_klat", "__w_klon", "__w_cand")
 
 
+def sources_in_range(points: DataFrame, catalogue: DataFrame, lat: str, lon: str, radius_km: float) -> DataFrame:
+    """Each point once for every catalogue row within ``radius_km``, with its source_name, latitude and longitude.
+
+    ``points`` must lie on the globe. They join the candidate list of their own cell, so no pair out of reach is built.
+    """
+    level = Level(radius_km, 1.0 if radius_km <= 300 else 10.0)
+    cell_lat, cell_lon = _point_cell(F.col(lat).cast("double"), F.col(lon).cast("double"), level.cell_deg)
+    listed = points.withColumns({"cell_lat": cell_lat, "cell_lon": cell_lon}).join(_disc_cells(catalogue, level, []), ["cell_lat", "cell_lon"])
+    pairs = listed.select(*points.columns, F.explode("candidates").alias("c")).select(
+        *points.columns, F.col("c.name").alias("source_name"), F.col("c.clat").alias("latitude"), F.col("c.clon").alias("longitude"))
+    return pairs.where(haversine_km(lat, lon, "latitude", "longitude") <= F.lit(radius_km))
+
+
 def _candidates_type(catalogue: DataFrame, payload: list[str]) -> str:
     fields = ", ".join(f"p_{p}: {catalogue.schema[p].dataType.simpleString()}" for p in payload)
     return f"array<struct<name: string, clat: double, clon: double{', ' + fields if fields else ''}>>"

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumetrace.functions import geo
+from plumetrace.session import stored
 
 WIND_KEYS = ["date", "hour", "era5_lat", "era5_lon"]
 JOIN_KEYS = ["date", "hour", "wind_lat_idx", "wind_lon_idx"]
+TRACE_HOURS = 24
+# Steps of a path between two writes, which keep the plan short and let a lost executor resume there.
+STEPS_PER_WRITE = 6
 
 
 def collapse_wind(wind: DataFrame) -> DataFrame:
@@ -55,3 +59,38 @@ def with_back_trajectory(df: DataFrame) -> DataFrame:
         "source_lat": geo.back_projected_lat("lat", "v_wind_850"),
         "source_lon": geo.back_projected_lon("lat", "lon", "u_wind_850"),
     })
+
+
+def trace_back(points: DataFrame, wind: DataFrame, hours: int = TRACE_HOURS) -> DataFrame:
+    """Follow the air of each point (lat, lon, time) back in hourly steps, each with the wind at the place and hour reached.
+
+    Adds source_lat and source_lon (not wrapped), the position ``hours`` earlier, and n_hours, the steps that found a
+    wind of their own; the others go on with the last one. Points off the globe or without wind at their own hour
+    have n_hours 0 and no position. Paths cross the Greenwich meridian, the antimeridian and midnight.
+    """
+    hourly = wind_by_index(wind).where(geo.is_finite("u_wind_850") & geo.is_finite("v_wind_850")).select(
+        (F.unix_date("date") * 24 + F.col("hour")).alias("at"), F.col("wind_lat_idx").alias("row"),
+        F.pmod("wind_lon_idx", F.lit(geo.WIND_LON_CELLS)).alias("col"), F.col("u_wind_850").alias("new_u"), F.col("v_wind_850").alias("new_v"))
+    hourly = stored(hourly, "hourly_wind")
+    on_globe = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    none = F.lit(None).cast("float")
+    paths = points.select(*points.columns, F.when(on_globe, geo.as_double("lat")).alias("source_lat"), F.when(on_globe, geo.as_double("lon")).alias("source_lon"),
+                          none.alias("u"), none.alias("v"), F.lit(0).alias("n_hours"))
+    still = None
+    for step in range(hours):
+        keyed = paths.withColumns({
+            "at": F.unix_date(F.to_date("time")) * 24 + F.hour("time") - step,
+            "row": geo.cell_index("source_lat", geo.WIND_CELL_DEG),
+            "col": F.pmod(geo.wind_lon_index("source_lon"), F.lit(geo.WIND_LON_CELLS))})
+        known = keyed.join(hourly, ["at", "row", "col"], "left").withColumns({
+            "u": F.coalesce("new_u", "u"), "v": F.coalesce("new_v", "v"), "n_hours": F.col("n_hours") + F.col("new_u").isNotNull().cast("int")})
+        paths = known.select(*points.columns, geo.back_projected_lat("source_lat", "v", 3600).alias("source_lat"),
+                             geo.back_projected_lon("source_lat", "source_lon", "u", 3600).alias("source_lon"), "u", "v", "n_hours")
+        if step == 0:
+            # Points that don't move are set aside, so that later joins carry no rows without a key.
+            paths = stored(paths, "paths")
+            still = paths.where("n_hours = 0").withColumns({"source_lat": F.lit(None).cast("double"), "source_lon": F.lit(None).cast("double")})
+            paths = paths.where("n_hours > 0")
+        elif step % STEPS_PER_WRITE == 0:
+            paths = stored(paths, "paths")
+    return stored(paths, "paths").unionByName(still).drop("u", "v")

@@ -161,6 +161,14 @@ def write_and_verify(df: DataFrame, path: str, label: str = "label") -> DataFram
     return back
 
 
+def input_marks(inputs: Inputs) -> DataFrame:
+    """(date, input_mark): changes when the date's pixels or winds change, or the catalogue."""
+    catalogue = content_marks(inputs.sources.withColumn("date", F.lit(None))).select(F.col("mark").alias("sources"))
+    winds = content_marks(inputs.wind).withColumnRenamed("mark", "winds")
+    marks = attach_scalars(content_marks(inputs.pixels).join(winds, "date", "left"), catalogue)
+    return marks.select("date", F.xxhash64("mark", "winds", "sources").alias("input_mark"))
+
+
 def resumable_features(spark: SparkSession, inputs: Inputs, work_dir: str, dates_per_step: int = 2,
                        stop_after_steps: int | None = None) -> DataFrame:
     """The flagship feature job in restartable steps.
@@ -173,11 +181,7 @@ def resumable_features(spark: SparkSession, inputs: Inputs, work_dir: str, dates
         labelled, no2 = labelled_so2(Inputs(on_dates(inputs.pixels, dates), on_dates(inputs.wind, dates), inputs.sources), "wind")
         return colocate_pairs(labelled, no2.where(F.col("vcd") != 0), how="inner")
 
-    catalogue = content_marks(inputs.sources.withColumn("date", F.lit(None))).select(F.col("mark").alias("sources"))
-    winds = content_marks(inputs.wind).withColumnRenamed("mark", "winds")
-    marks = attach_scalars(content_marks(inputs.pixels).join(winds, "date", "left"), catalogue)
-    marks = marks.select("date", F.xxhash64("mark", "winds", "sources").alias("input_mark"))
-    stored = follow_input(spark, marks, pairs_of, pairs_of([]).schema, f"{work_dir}/colocated", dates_per_step, stop_after_steps)
+    stored = follow_input(spark, input_marks(inputs), pairs_of, pairs_of([]).schema, f"{work_dir}/colocated", dates_per_step, stop_after_steps)
     stored = stored.withColumn("so2_no2_ratio", safe_ratio("vcd", "no2_vcd"))
     stored = stored.withColumn("wind_x_ratio", F.col("wind_speed") * F.col("so2_no2_ratio"))
     features = stored.where(~is_null_or_nan("so2_no2_ratio")).select(*FEATURE_COLUMNS["wind"])
