@@ -142,8 +142,8 @@ def clip(c: str, lo: float, hi: float) -> F.Column:
     return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
-def to_model_frame(features: DataFrame) -> DataFrame:
-    """Doubles, cyclic hour, fixed clipping, log displacement; month and hour dropped."""
+def to_model_frame(features: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Doubles, cyclic hour, fixed clipping, log displacement; month and hour dropped. ``keep`` names columns to carry along."""
     df = with_cyclic_hour(features)
     lo, hi = CLIP_BOUNDS["raw_dist_km"]
     df = df.withColumns({
@@ -151,8 +151,8 @@ def to_model_frame(features: DataFrame) -> DataFrame:
         "wind_x_ratio": clip("wind_x_ratio", *CLIP_BOUNDS["wind_x_ratio"]),
         "raw_dist_km": F.log1p(clip("raw_dist_km", lo, hi)),
     })
-    return df.select(*[F.col(c) if c in ("nearest_source_name", "label") else F.col(c).cast("double").alias(c)
-                       for c in MODEL_FRAME_COLUMNS])
+    return df.select(*keep, *[F.col(c) if c in ("nearest_source_name", "label") else F.col(c).cast("double").alias(c)
+                              for c in MODEL_FRAME_COLUMNS])
 
 
 def model_input_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,13 +70,13 @@ def masked_by_product(pixels: DataFrame) -> tuple[DataFrame, DataFrame]:
     return masked.where(F.col("product") == "SO2"), masked.where(F.col("product") == "NO2")
 
 
-def so2_trajectories(so2_masked: DataFrame, wind: DataFrame) -> DataFrame:
-    """SO2 pixel columns plus u/v wind, wind_speed, source_lat, source_lon."""
-    return with_back_trajectory(attach_wind(so2_masked.select(*SO2_COLUMNS), wind))
+def so2_trajectories(so2_masked: DataFrame, wind: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """SO2 pixel columns (and those that ``keep`` names) plus u/v wind, wind_speed, source_lat, source_lon."""
+    return with_back_trajectory(attach_wind(so2_masked.select(*SO2_COLUMNS, *keep), wind))
 
 
-def label_pixels(traj: DataFrame, catalogue: DataFrame, variant: str) -> DataFrame:
-    """SO2 trajectories with the nearest cleaned catalogue source within the label radius.
+def label_pixels(traj: DataFrame, catalogue: DataFrame, variant: str, any_distance: bool = False) -> DataFrame:
+    """SO2 trajectories with the nearest cleaned catalogue source within the label radius, or at any distance.
 
     ``variant`` 'wind' searches from the back-projected position, 'raw' from the pixel itself.
     Adds nearest_source_name, the float distance column of the variant, source_elevation_m,
@@ -84,9 +84,9 @@ def label_pixels(traj: DataFrame, catalogue: DataFrame, variant: str) -> DataFra
     """
     lat, lon = ("source_lat", "source_lon") if variant == "wind" else ("lat", "lon")
     near = nearest_source(traj, catalogue, lat, lon, prefix="near",
-                          payload=["elevation_m", "is_volcano"], radius_km=_SEARCH_RADIUS_KM)
+                          payload=["elevation_m", "is_volcano"], radius_km=None if any_distance else _SEARCH_RADIUS_KM)
     dist = F.col("near_dist_km").cast("float")
-    return (near.withColumn(DIST_COLUMN[variant], F.when(dist <= F.lit(LABEL_RADIUS_KM), dist))
+    return (near.withColumn(DIST_COLUMN[variant], F.when(F.lit(any_distance) | (dist <= F.lit(LABEL_RADIUS_KM)), dist))
             .withColumns({
                 "nearest_source_name": F.when(F.col(DIST_COLUMN[variant]).isNotNull(), F.col("near_name")),
                 "source_elevation_m": F.col("near_elevation_m"),
@@ -105,10 +105,10 @@ def with_pixel_features(labelled: DataFrame) -> DataFrame:
 
 
 def label_so2_pixels(so2_masked: DataFrame, wind: DataFrame, catalogue: DataFrame,
-                     variant: str = "wind") -> DataFrame:
-    """Masked SO2 pixels with wind, trajectory, label in range and a usable height ratio."""
-    traj = so2_trajectories(so2_masked, wind)
-    labelled = with_pixel_features(label_pixels(traj, catalogue, variant))
+                     variant: str = "wind", any_distance: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Masked SO2 pixels with wind, trajectory, label in range (or at any distance) and a usable height ratio."""
+    traj = so2_trajectories(so2_masked, wind, keep)
+    labelled = with_pixel_features(label_pixels(traj, catalogue, variant, any_distance))
     return labelled.where(F.col(DIST_COLUMN[variant]).isNotNull() & ~is_null_or_nan("vcd_height_ratio"))
 
 

@@ -77,22 +77,30 @@ def model_frame(spark: SparkSession, data_dir: str, variant: str) -> DataFrame:
     return raw_model_frame(L.labelled_features(inputs, "raw"))
 
 
+def aerosol_median(train: DataFrame) -> DataFrame:
+    """One row with the value that stands for a missing aerosol index."""
+    return approx_quantiles(train, ["aerosol_index"], [0.5]).select(F.col("aerosol_index")[0].alias("__median"))
+
+
+def complete_rows(df: DataFrame, features: list[str], median: DataFrame) -> DataFrame:
+    """Rows that hold all ``features`` once a missing aerosol index has been filled."""
+    df = attach_scalars(df, median).withColumn("aerosol_index", F.coalesce("aerosol_index", "__median")).drop("__median")
+    complete = F.lit(True)
+    for c in features:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
+    return df.where(complete)
+
+
 def prepare(frame: DataFrame, features: list[str], split: str = "source") -> tuple[DataFrame, DataFrame]:
     """(train, test): split, class weights and aerosol median from train, rows with null features dropped."""
     sided = S.source_group_split(frame) if split == "source" else S.stratified_split(frame)
     train_all = sided.where(F.col("side") == "train").drop("side")
     test_all = sided.where(F.col("side") == "test").drop("side")
     weights = E.class_weight_table(train_all).select("label", F.col("weight").alias("class_weight"))
-    median = approx_quantiles(train_all, ["aerosol_index"], [0.5]).select(F.col("aerosol_index")[0].alias("__median"))
+    median = aerosol_median(train_all)
 
     def finish(df: DataFrame) -> DataFrame:
-        df = attach_scalars(df, median).withColumn(
-            "aerosol_index", F.coalesce("aerosol_index", "__median")).drop("__median")
-        df = df.join(F.broadcast(weights), "label", "left")
-        complete = F.lit(True)
-        for c in features:
-            complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
-        return df.where(complete)
+        return complete_rows(df, features, median).join(F.broadcast(weights), "label", "left")
 
     return finish(train_all), finish(test_all)
 
@@ -256,6 +264,14 @@ def train_lr_classifier(spark: SparkSession, data_dir: str, params: ModelParams
     return _train_and_score(spark, data_dir, "LR", params)
 
 
+def saved_classifier(spark: SparkSession, data_dir: str, train: DataFrame, params: ModelParams) -> PipelineModel:
+    """The GBT model saved by ``train_gbt_classifier``; without one it is trained on ``train`` first."""
+    path = f"{_out(spark, data_dir, 'wind')}/models/GBT"
+    if path_exists(spark, path):
+        return PipelineModel.load(path)
+    return fit("GBT", "wind", FEATURES["wind"], training_layout(train), params, path)[0]
+
+
 def predict_pixels(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> DataFrame:
     """The GBT model saved by ``train_gbt_classifier`` applied to every labelled pair, both split sides.
 
@@ -263,12 +279,7 @@ def predict_pixels(spark: SparkSession, data_dir: str, params: ModelParams = Mod
     """
     frame = stored(model_frame(spark, data_dir, "wind"), "model_frame")
     train, test = prepare(frame, FEATURES["wind"])
-    path = f"{_out(spark, data_dir, 'wind')}/models/GBT"
-    if path_exists(spark, path):
-        model = PipelineModel.load(path)
-    else:
-        model, _ = fit("GBT", "wind", FEATURES["wind"], training_layout(train), params, path)
-    return score(model, train.unionByName(test))
+    return score(saved_classifier(spark, data_dir, train, params), train.unionByName(test))
 
 
 def feature_importances(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams()) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from conftest import normalised_rows
 from plumetrace.operators.plumes import with_plume
 from plumetrace.plans import monitoring, wind_ingestion
+from plumetrace.plans.modeling import ModelParams
 from plumetrace.sources import cubes
 
 DAY = dt.date(2026, 3, 2)
@@ -94,3 +95,19 @@ def test_no_blocks_and_no_plumes(spark, tmp_path):
     none = spark.createDataFrame([], cubes.BLOCK_SCHEMA)
     assert wind_ingestion.ingest_blocks(spark, none, spark.createDataFrame([], "date date"), str(tmp_path / "w")).isEmpty()
     assert with_plume(spark.createDataFrame([], "date date, lat_cell int, lon_cell int")).isEmpty()
+
+
+def test_plumes_are_judged_by_their_own_pairs(spark, small_dir):
+    params = ModelParams(gbt_rounds=2, gbt_depth=3)
+    rows = monitoring.classify_plumes(spark, small_dir, params).collect()
+    plumes = monitoring.so2_plumes(spark, small_dir).collect()
+    given = ("date", "peak_lat_cell", "peak_lon_cell", "n_pixels", "source_name", "is_volcano")
+    assert normalised_rows([[r[c] for c in given] for r in rows]) == normalised_rows([[r[c] for c in given] for r in plumes])
+    assert all((r.mean_probability is None) == (r.n_pairs == 0) == (r.predicted_volcano is None) for r in rows)
+    # Pairs near a source are those of the labelled feature table; with all cells strong, none is left out.
+    inputs = monitoring.L.Inputs.load(spark, small_dir)
+    cells = monitoring.stored(monitoring.plume_cells(monitoring.cell_daily_means(monitoring.quality_mask(inputs.pixels)), -math.inf), "cells")
+    pairs = monitoring.pairs_in_plumes(inputs, cells)
+    near = pairs.where("wind_corrected_dist_km <= 150").drop("date", "plume")
+    assert normalised_rows(near.collect()) == normalised_rows(monitoring.model_frame(spark, small_dir, "wind").collect())
+    assert pairs.count() > near.count()
