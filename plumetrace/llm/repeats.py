@@ -4,8 +4,8 @@ Every string of ``LENGTH`` bytes has an anchor: of the ``GRAM``-byte strings in
 smallest hash. Equal strings have equal anchors, so only strings around an anchor that occurs again can
 be repeated. Strings in a row with the same anchor form a region. Regions that occur again as a whole are
 repeated; of the others around one anchor, a suffix array tells which strings they share. Regions are
-dealt out to shards by anchor, and an anchor with very many regions has several shards, which compare
-digests of their strings.
+dealt out to shards by anchor. An anchor with very many regions has several shards; digests of their strings
+are merged by binary search, one range of digests at a time.
 """
 
 import hashlib
@@ -28,6 +28,11 @@ GRAM = 40
 SORT_BYTES = 1 << 21
 SHARD_REGIONS = SORT_BYTES // 256
 
+# Stretches of the data whose common prefixes are counted side by side.
+SCANS = 2048
+# Digests of one merge of shards.
+MERGE_DIGESTS = 1 << 20
+
 _PLACE_BITS = np.uint64(28)
 
 
@@ -65,11 +70,11 @@ def find_regions(texts: list[bytes]) -> pd.DataFrame:
                          "region": region.view(np.int64)})
 
 
-def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """Suffixes in order of their first ``depth`` bytes or more, and ranks by their first 8, 16, ... bytes.
+def suffix_array(data: np.ndarray) -> np.ndarray:
+    """All suffixes in order, the shorter of two first where one begins with the other.
 
-    Larsson and Sadakane's refinement: each round sorts only the groups that are still alike, by the
-    ranks of what follows, and doubles the depth.
+    Larsson and Sadakane's refinement: suffixes are sorted by their first 8 bytes; each further round sorts only the
+    groups that are still alike, by the ranks of what follows, and doubles the depth.
     """
     padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
     words = np.zeros(len(data), dtype=np.uint64)
@@ -77,40 +82,65 @@ def suffix_ranks(data: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, np
         words = words << np.uint64(8) | padded[i:i + len(data)]
     order = np.argsort(words)
     new = np.append(True, words[order][1:] != words[order][:-1])
-    ranks, reached = {}, 8
+    rank, reached = np.empty(len(data), dtype=np.int64), 8
     while True:
-        rank = np.empty(len(data), dtype=np.int64)
-        rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
-        ranks[reached] = rank
         alike = np.flatnonzero(~(new & np.append(new[1:], True)))
-        if reached >= depth:
-            return order, ranks
+        if not len(alike):
+            return order
+        rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
         members = order[alike]
-        follows = np.append(rank, np.full(reached, -1))[members + reached]
-        within = np.argsort(rank[members] * (len(data) + 1) + follows)  # by rank, then by what follows, which is at least -1
+        # The end of the data comes before everything else; the nearer it is, the shorter the suffix.
+        follows = np.where(members + reached < len(data), rank[np.minimum(members + reached, len(data) - 1)], len(data) - members - reached - 1)
+        within = np.argsort(rank[members] * (len(data) + reached + 1) + follows)
         order[alike] = members[within]
         follows = follows[within]
         new[alike[1:]] |= (follows[1:] != follows[:-1]) & (alike[1:] == alike[:-1] + 1)
         reached *= 2
 
 
+def common_prefixes(data: np.ndarray, order: np.ndarray, most: int = LENGTH) -> np.ndarray:
+    """For each suffix, by its place in the data, how many bytes it shares with the one before it in ``order``.
+
+    Kasai's scan: a suffix shares at most one byte less than the suffix that starts one byte earlier, so the comparison
+    goes on where that one ended. Here many stretches of the data are scanned side by side. Counting stops at ``most``.
+    """
+    size = len(data)
+    width = max(most, -(-size // SCANS))
+    scans = -(-size // width)
+    # Beyond the data lies a value that no byte has, so that no comparison runs past the end.
+    symbols = np.append(data.astype(np.int16), np.full(scans * width - size + most + 2, -1, np.int16))
+    before = np.full(scans * width + 1, size, dtype=np.int64)
+    before[order[1:]] = order[:-1]
+    shared = np.zeros(scans * (width + 1), dtype=np.int16)
+    start = np.arange(scans) * width
+    cell = np.arange(scans) * (width + 1)
+    done, length = np.zeros(scans, dtype=np.int64), np.zeros(scans, dtype=np.int64)
+    other = before[start]
+    while done.min() < width:
+        for _ in range(64):
+            longer = (symbols[start + done + length] == symbols[np.minimum(other + length, len(symbols) - 1)]) & (length < most) & (other < size)
+            length += longer
+            shared[cell + done] = length
+            onwards = ~longer & (done < width)
+            done += onwards
+            length = np.maximum(length - onwards, 0)
+            other = before[start + done]
+    return shared.reshape(scans, width + 1)[:, :width].ravel()[:size]
+
+
 def repeated_strings(regions: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each region, which of its strings occur at another place in any of them, and which are the first of their kind."""
     data = np.frombuffer(b"".join(regions), dtype=np.uint8)
     sizes = np.array([len(r) for r in regions])
     firsts = np.cumsum(sizes) - sizes
-    order, ranks = suffix_ranks(data, LENGTH)
+    order = suffix_array(data)
+    # Suffixes that begin with the same LENGTH bytes lie together and get one number.
+    kind = np.cumsum(common_prefixes(data, order)[order] < LENGTH)
     is_string = np.ones(len(data), dtype=bool)
     is_string[(np.repeat(firsts + sizes, LENGTH - 1).reshape(-1, LENGTH - 1) - np.arange(1, LENGTH)).ravel()] = False
-    order = order[is_string[order]]
-    # neighbours share LENGTH = 128 + 64 + 8 bytes if the parts have equal ranks
-    same = np.ones(max(0, len(order) - 1), dtype=bool)
-    done = 0
-    for part in sorted(ranks, reverse=True):
-        while done + part <= LENGTH:
-            own = ranks[part][order + done]
-            same &= own[1:] == own[:-1]
-            done += part
+    kept = is_string[order]
+    order, kind = order[kept], kind[kept]
+    same = kind[1:] == kind[:-1]
     repeated = np.zeros(len(data), dtype=bool)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
     is_first = np.ones(len(data), dtype=bool)
@@ -118,6 +148,27 @@ def repeated_strings(regions: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]
     return [(repeated[a:b], is_first[a:b]) for a, b in zip(firsts, firsts + sizes - LENGTH + 1)]
 
 
+def met_in_other_shards(shards: list[np.ndarray]) -> list[np.ndarray]:
+    """For sorted digests of each shard, without repeats, which of them another shard has too.
+
+    Two shards at a time are merged: a binary search finds the place of each digest of one in the other.
+    """
+    firsts = np.cumsum([0, *map(len, shards)])
+    met = np.zeros(firsts[-1], dtype=bool)
+    merged = [(digests, np.arange(first, first + len(digests))) for digests, first in zip(shards, firsts)]
+    while len(merged) > 1:
+        pairs = zip(merged[::2], merged[1::2])
+        rest = merged[len(merged) // 2 * 2:]
+        merged = []
+        for (one, own), (two, others) in pairs:
+            place = np.searchsorted(one, two)
+            equal = np.append(one, b"")[place] == two
+            met[own[place[equal]]] = met[others[equal]] = True
+            merged.append((np.insert(one, place[~equal], two[~equal]), np.insert(own, place[~equal], others[~equal])))
+        merged += rest
+    return [met[a:b] for a, b in zip(firsts, firsts[1:])]
+
+
 def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
     return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2])]
@@ -133,8 +184,8 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row, (repeated, is_first) in zip(rows.itertuples(), repeated_strings(list(rows["data"]))):
             places = np.flatnonzero(is_first) if row.shards > 1 else ()
             digests = [{"first": int(i), "digest": xxhash.xxh3_128_digest(row.data[i:i + LENGTH])} for i in places]
-            out.append((row.anchor, row.region, [{"first": a, "end": b} for a, b in _runs(repeated)], digests))
-        return pd.DataFrame(out, columns=["anchor", "region", "spans", "digests"])
+            out.append((row.anchor, row.shard, row.region, [{"first": a, "end": b} for a, b in _runs(repeated)], digests))
+        return pd.DataFrame(out, columns=["anchor", "shard", "region", "spans", "digests"])
 
     held, size = [], 0
     for batch in batches:
@@ -170,7 +221,7 @@ def _regions(texts: DataFrame) -> DataFrame:
 def _shared_strings(regions: DataFrame, texts: DataFrame) -> DataFrame:
     """Spans of strings that regions share with others around their anchor: (anchor, region, first, end)."""
     several = regions.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-    compared = regions.join(several, "anchor").select("place.*", "anchor", "region", "kinds")
+    compared = join_per_key(regions, several, "anchor").select("place.*", "anchor", "region", "kinds")
     by_text = written(compared.groupBy("key", "check").agg(
         F.collect_list(F.struct("start", "n", "anchor", "region", "kinds")).alias("compared")), "compared")
 
@@ -186,14 +237,38 @@ def _shared_strings(regions: DataFrame, texts: DataFrame) -> DataFrame:
     pieces = (different.join(by_text, ["key", "check"]).select("text", "compared")
               .mapInPandas(cut, "anchor long, region long, shards long, data binary")
               .withColumn("shard", F.expr("pmod(region, shards)")).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard"))
-    found = written(pieces.mapInPandas(_compare, "anchor long, region long, spans array<struct<first: int, end: int>>, "
+    found = written(pieces.mapInPandas(_compare, "anchor long, shard long, region long, spans array<struct<first: int, end: int>>, "
                                              "digests array<struct<first: int, digest: binary>>"), "spans")
-    strings = found.select("anchor", "region", F.inline("digests"))
-    met = strings.groupBy("digest").agg(F.count("*").alias("times")).filter("times > 1")
-    across = join_per_key(strings, met, "digest").select("anchor", "region", "first", (F.col("first") + 1).alias("end"))
+    across = _merged(found.select("anchor", "shard", "region", F.inline("digests")))
     return found.select("anchor", "region", F.inline("spans")).union(across)
 
 
+def _merged(strings: DataFrame) -> DataFrame:
+    """Of strings (anchor, shard, region, first, digest) those that several shards have, as spans."""
+    ranges = strings.count() // MERGE_DIGESTS + 1
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            for number, rows in batch.groupby("range", sort=False):
+                if held is not None and held["range"].iloc[0] != number:
+                    yield shared(held)
+                    held = None
+                held = rows if held is None else pd.concat([held, rows])
+        if held is not None:
+            yield shared(held)
+
+    def shared(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["anchor", "shard", "digest"])
+        digests = rows["digest"].to_numpy().astype("S16")
+        edges = np.flatnonzero((rows[["anchor", "shard"]].diff() != 0).any(axis=1))[1:]
+        found = rows[np.concatenate(met_in_other_shards(np.split(digests, edges)))]
+        return found[["anchor", "region", "first"]].assign(end=found["first"] + 1)
+
+    dealt = strings.withColumn("range", F.pmod(F.xxhash64("digest"), F.lit(ranges))).repartition("range").sortWithinPartitions("range")
+    return dealt.mapInPandas(merge, "anchor long, region long, first int, end int")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Bytes that lie in repeated strings: (key, check, spans) for each different text that has some.
 

@@ -54,6 +54,26 @@ def test_repeated_passages_equal_brute_force(spark, tmp_path, documents, monkeyp
     assert {tuple(r) for r in repeats.documents_without_repeats(spark, str(tmp_path)).collect()} == want
 
 
+def test_suffixes_and_common_prefixes_equal_a_plain_sort():
+    rng = random.Random(1)
+    for _ in range(200):
+        data = bytes(rng.choices(range(rng.randint(1, 3)), k=rng.randint(1, 60))) * rng.choice([1, 2, 9])
+        want = sorted(range(len(data)), key=lambda i: data[i:])
+        given = np.frombuffer(data, dtype=np.uint8)
+        order = repeats.suffix_array(given)
+        assert order.tolist() == want
+        shared = [len(os.path.commonprefix([data[a:], data[b:]])) for a, b in zip(want, want[1:])]
+        assert repeats.common_prefixes(given, order)[order].tolist() == [0, *(min(n, repeats.LENGTH) for n in shared)]
+
+
+def test_merged_shards_find_what_they_share():
+    rng = random.Random(2)
+    shards = [np.array(sorted(rng.sample(range(60), rng.randint(0, 12))), dtype=int).astype("S16") for _ in range(9)]
+    shards = [np.sort(shard) for shard in shards]
+    times = Counter(d for shard in shards for d in shard)
+    assert [met.tolist() for met in repeats.met_in_other_shards(shards)] == [[times[d] > 1 for d in shard] for shard in shards]
+
+
 def test_copies_send_each_region_once(spark, monkeypatch):
     compare = repeats._compare
 
