@@ -66,6 +66,21 @@ def test_conflicts_in_the_catalogue(spark):
     assert (found["both"].n_positions, found["both"].n_types, found["both"].max_sep_km) == (1, 2, 0)
 
 
+def test_training_tasks_grow_slower_than_large_tables(spark, monkeypatch):
+    assert [modeling.training_partitions(n) for n in (0, 50_001, 1_200_000, 5_000_000, 30_000_000)] == [1, 2, 24, 24, 48]
+    monkeypatch.setattr(modeling, "ROWS_PER_TRAIN_PARTITION", 10)
+    rows = spark.range(3_000).withColumn("x", F.col("id") % 7)
+    laid = modeling.training_layout(rows)
+    assert laid.rdd.getNumPartitions() == 24 and normalised_rows(laid.collect()) == normalised_rows(rows.collect())
+    # The plan that made the rows is not shipped with the tasks that train on them.
+    assert "Exchange" not in laid._jdf.queryExecution().toString()
+
+
+def test_forest_rows_keep_their_nodes():
+    forest = modeling.estimator("RF", "wind", FEATURES["wind"], FEW).getStages()[-1]
+    assert forest.getCacheNodeIds() and forest.getCheckpointInterval() == -1
+
+
 @pytest.mark.parametrize("job", [modeling.train_gbt_classifier, modeling.train_rf_classifier, modeling.train_lr_classifier])
 def test_every_test_row_is_scored(spark, tiny, given_frames, job):
     _, test = modeling.prepare(given_frames["wind"], FEATURES["wind"])
