@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plumetrace.operators.wind import trace_back
+from plumetrace.functions import geo
+from plumetrace.operators.nearest import UNBOUNDED_LEVELS, nearest_source
+from plumetrace.operators.wind import trace_back, winds_by_day
 from plumetrace.plans import clip_bounds
 from plumetrace.session import stored
 
@@ -31,6 +33,43 @@ def test_unchanging_wind_gives_the_one_step_latitude(spark):
         assert (still.n_hours, still.source_lat, still.source_lon) == (0, None, None)
 
 
+def test_cells_are_rounded_half_away_from_zero(spark):
+    values = [0.125, -0.125, 0.375, -0.375, 0.12499999999999999, 89.9, -0.0, 9.96921e36, math.inf, math.nan, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select(geo.cell_index("x", 0.25).alias("cell"), F.round(F.col("x") / 0.25).try_cast("int").alias("rounded")).collect()
+    assert [r.cell for r in rows] == [1, -1, 2, -2, 0, 360, 0, None, None, None, None] == [r.rounded for r in rows]
+
+
+def test_winds_of_a_day_share_a_row(spark):
+    # Longitudes 0 and 360 are the same cell; u is missing at 5 o'clock and v is not a number at 6.
+    wind = [(DAY, 3, 1.0, 0.0, 1.0, 2.0), (DAY, 3, 1.0, 360.0, 3.0, 4.0), (DAY, 23, 1.0, 0.0, 5.0, 6.0), (DAY, 5, 1.0, 0.0, None, 1.0),
+            (DAY, 6, 1.0, 0.0, 1.0, math.nan), (DAY + dt.timedelta(1), 0, 1.0, 0.0, 7.0, 8.0)]
+    found = {r.day - (DAY - dt.date(1970, 1, 1)).days: r for r in winds_by_day(spark.createDataFrame(wind, WIND)).collect()}
+    assert found.keys() == {0, 1} and all((r["row"], r["col"], len(r.us), len(r.vs)) == (4, 0, 24, 24) for r in found.values())
+    known = {(day, hour): (u, v) for day, r in found.items() for hour, (u, v) in enumerate(zip(r.us, r.vs)) if (u, v) != (None, None)}
+    assert known == {(0, 3): (2, 3), (0, 23): (5, 6), (1, 0): (7, 8)}
+
+
+def test_sources_at_any_distance(spark):
+    assert all(wider.radius_km <= 4 * level.radius_km for level, wider in zip(UNBOUNDED_LEVELS, UNBOUNDED_LEVELS[1:]))
+    rng = random.Random(8)
+    sources = [(f"s{i}", rng.uniform(-40, 89), rng.uniform(-180, 180)) for i in range(60)]
+    points = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(400)]
+
+    def km(a, b):
+        p, q = math.radians(a[1]), math.radians(b[1])
+        h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b[2] - a[2]) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(h))
+
+    near = nearest_source(spark.createDataFrame(points, "id int, y double, x double"),
+                          spark.createDataFrame(sources, "source_name string, latitude double, longitude double"), "y", "x", "near").collect()
+    want = {p[0]: min((km(p, s), s[0]) for s in sources) for p in points}
+    assert {r.id: r.near_name for r in near} == {i: name for i, (_, name) in want.items()} and len(near) == len(points)
+    assert all(r.near_dist_km == pytest.approx(want[r.id][0]) for r in near)
+    for low, high in ((0, 150), (150, 500), (500, 2000), (2000, 20_100)):
+        assert any(low < d <= high for d, _ in want.values())
+
+
 def test_bounds_lie_within_the_rank_error(spark):
     rng = random.Random(3)
     sizes = {0: 30_000, 1: 7, 3: 12_000, 4: 1, 5: 0, 12: 3}
