@@ -76,6 +76,15 @@ def test_training_tasks_grow_slower_than_large_tables(spark, monkeypatch):
     assert "Exchange" not in laid._jdf.queryExecution().toString()
 
 
+def test_rows_are_split_without_the_plan_that_made_them(spark, given_frames, monkeypatch, tmp_path):
+    split, seen = modeling.prepare, []
+    monkeypatch.setattr(modeling, "prepare", lambda frame, *how: seen.append(frame) or split(frame, *how))
+    frame = given_frames["raw"].repartition(2)
+    assert modeling.classify(spark, frame, "raw", ["GBT"], FEW, str(tmp_path)).count() == 1
+    assert "Exchange" not in seen[0]._jdf.queryExecution().toString()
+    assert normalised_rows(seen[0].collect()) == normalised_rows(frame.collect())
+
+
 def test_forest_rows_keep_their_nodes():
     forest = modeling.estimator("RF", "wind", FEATURES["wind"], FEW).getStages()[-1]
     assert forest.getCacheNodeIds() and forest.getCheckpointInterval() == -1
